@@ -9,6 +9,7 @@ in a new folder per run, and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tictrail.operators import cells, cleaning, normalize, trajectory
 from tictrail.plans import analytics
@@ -118,3 +119,71 @@ def cell_visits(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_probe(spark: SparkSession, root: str) -> DataFrame:
     return analytics.cell_probe(game_model(spark, root), "E3M2", 0, -2)
+
+
+# Survey ------------------------------------------------------------------------
+
+MAIN_INSTRUMENT = "PlayNeeds-9"
+
+
+def registered_model(spark: SparkSession, root: str) -> model_mod.Model:
+    """The game model with every questionnaire of the catalog registered."""
+    from tictrail.operators import survey
+
+    return survey.register_instruments(
+        game_model(spark, root), read_input(spark, root, "survey_instruments"), read_input(spark, root, "survey_questions")
+    )
+
+
+def enrolled_model(spark: SparkSession, root: str) -> model_mod.Model:
+    from tictrail.operators import survey
+
+    return survey.enroll_users(registered_model(spark, root), MAIN_INSTRUMENT, DEFAULT_LOAD_TS)
+
+
+def survey_model(spark: SparkSession, root: str) -> model_mod.Model:
+    """Game model, catalog registered, users enrolled in the main instrument, scores merged."""
+    from tictrail.operators import survey
+
+    return survey.merge_scores(enrolled_model(spark, root), read_input(spark, root, "survey_scores")).model
+
+
+def register_instrument(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import survey
+
+    return survey.catalog(registered_model(spark, root))
+
+
+def enroll_users(spark: SparkSession, root: str) -> DataFrame:
+    m = enrolled_model(spark, root)
+    return (
+        m.answers.join(m.users.select("user_id", "user_name"), "user_id")
+        .join(m.instruments.select("instrument_id", "name"), "instrument_id")
+        .select("user_name", F.col("name").alias("instrument"), "ended_at")
+    )
+
+
+def merge_survey_scores(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import survey
+
+    return survey.stored_scores(survey_model(spark, root))
+
+
+def survey_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import survey
+
+    return survey.sheets_per_instrument(survey_model(spark, root))
+
+
+def survey_summary(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import survey
+
+    return survey.survey_summary(survey_model(spark, root))
+
+
+def above_average_responses(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.above_average_responses(survey_model(spark, root))
+
+
+def shortest_path_survey_score(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.shortest_path_survey_score(survey_model(spark, root))

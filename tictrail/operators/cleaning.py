@@ -33,6 +33,16 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return raw.where(~is_valid()).withColumn("broken_rules", broken_rules())
 
 
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """Rows breaking no staging rule, repeats included.
+
+    Any distinct over these rows equals the same distinct over the clean
+    rows, so dimensions are derived from here without waiting for the
+    repeat-removal shuffle.
+    """
+    return raw.select(*RAW_COLUMNS).where(is_valid())
+
+
 def clean_feed(raw: DataFrame, chunk_tics: int = CHUNK_TICS) -> DataFrame:
     """Valid rows, exact repeats removed, with the tic chunk of sequence.py.
 
@@ -40,7 +50,7 @@ def clean_feed(raw: DataFrame, chunk_tics: int = CHUNK_TICS) -> DataFrame:
     the ordered session operators and the per-session aggregates downstream
     all reuse that partitioning, so the feed is shuffled a single time.
     """
-    valid = raw.select(*RAW_COLUMNS).where(is_valid()).withColumn(CHUNK, chunk_of("tic", chunk_tics))
+    valid = valid_rows(raw).withColumn(CHUNK, chunk_of("tic", chunk_tics))
     return valid.repartition(*SESSION_KEY, CHUNK).dropDuplicates()
 
 

@@ -105,3 +105,60 @@ def cell_visits(model: Model, view: str | None = "cell_visits") -> DataFrame:
 def cell_probe(model: Model, map_code: str = "E3M2", cell_x: int = 0, cell_y: int = -2) -> DataFrame:
     """Samples and mean health in one cell of one map code; always one row."""
     return cells.cell_probe(model.session_samples(), map_code, cell_x, cell_y)
+
+
+def above_average_responses(model: Model) -> DataFrame:
+    """Item-level answers of players whose total tic span is strictly above the mean over players.
+
+    The mean covers every player with samples, surveyed or not, and the test
+    total * players > grand total runs on exact integers.  The two totals are
+    one scalar subquery, computed once and shipped to every task.
+    """
+    spans = trajectory.tic_span(model.session_samples())
+    per_player = spans.groupBy("player_name").agg(F.sum(F.col("tics").cast("long")).alias("total_tics"))
+    players = per_player.agg(F.count(F.lit(1)).cast("decimal(38,0)")).scalar()
+    grand = per_player.agg(F.sum("total_tics").cast("decimal(38,0)")).scalar()
+    above = per_player.where(F.col("total_tics").cast("decimal(38,0)") * players > grand)
+    from tictrail.operators import survey
+
+    answers = survey.player_responses(model).join(
+        model.instruments.select("instrument_id", F.col("name").alias("instrument")), "instrument_id"
+    )
+    return (
+        above.join(answers, "player_name")
+        .select("player_name", "total_tics", "instrument", "item_pos", "subscale", "score")
+        .orderBy("player_name", "item_pos", "instrument")
+    )
+
+
+def episode_totals(model: Model) -> DataFrame:
+    """(episode, player_name, total_distance): summed session paths of each player in each episode."""
+    paths = trajectory.path_length(model.session_samples())
+    return paths.groupBy("episode", "player_name").agg(F.sum("distance").alias("total_distance"))
+
+
+def shortest_path_survey_score(model: Model) -> DataFrame:
+    """Per episode, the player with the least total path and the exact mean of all their scores.
+
+    The winner is chosen before the survey is joined, so an episode whose
+    winner never answered has no row.
+    """
+    from tictrail.operators import survey
+
+    winners = episode_totals(model).groupBy("episode").agg(
+        F.min(F.struct("total_distance", "player_name")).alias("_w")
+    )
+    winners = winners.select("episode", F.col("_w")["player_name"].alias("player_name"), F.col("_w")["total_distance"].alias("_d"))
+    scores = survey.player_responses(model).groupBy("player_name").agg(
+        F.sum("score").alias("_total"), F.count(F.lit(1)).alias("_n")
+    )
+    return (
+        winners.join(scores, "player_name")
+        .select(
+            "episode",
+            "player_name",
+            round_half_away("_d", 2).alias("total_distance"),
+            rounded_mean("_total", "_n", 2).alias("avg_score"),
+        )
+        .orderBy("episode")
+    )

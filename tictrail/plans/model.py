@@ -70,11 +70,20 @@ def empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], schemas.MODEL_TABLES[table])
 
 
-def from_feed(feed: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS, survey: dict | None = None) -> Model:
-    """The game model derived from a clean feed (clean_feed output), lazily."""
+def from_feed(
+    feed: DataFrame,
+    load_ts: datetime = DEFAULT_LOAD_TS,
+    survey: dict | None = None,
+    key_rows: DataFrame | None = None,
+) -> Model:
+    """The game model derived from a clean feed (clean_feed output), lazily.
+
+    `key_rows` may give rows with the same distinct keys as the feed (the
+    valid rows before repeat removal) to derive the dimensions from.
+    """
     spark = feed.sparkSession
     st = normalize.staging(feed)
-    keys = normalize.cell_keys(st)
+    keys = normalize.cell_keys(key_rows if key_rows is not None else st)
     users = normalize.derive_users(keys, load_ts)
     survey = survey or {}
     return Model(
@@ -95,7 +104,7 @@ def from_feed(feed: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS, survey: dict
 
 def from_raw(raw: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> Model:
     """The game model of a raw telemetry feed: cleaned, then normalized."""
-    return from_feed(cleaning.clean_feed(raw), load_ts)
+    return from_feed(cleaning.clean_feed(raw), load_ts, key_rows=cleaning.valid_rows(raw))
 
 
 def from_store(store: SnapshotStore) -> Model:

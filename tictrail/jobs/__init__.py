@@ -187,3 +187,138 @@ def above_average_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def shortest_path_survey_score(spark: SparkSession, root: str) -> DataFrame:
     return analytics.shortest_path_survey_score(survey_model(spark, root))
+
+
+# Flows that write ------------------------------------------------------------
+
+
+def _store(spark: SparkSession, job: str):
+    from tictrail.session import new_run_dir
+    from tictrail.sources.snapshots import SnapshotStore
+
+    return SnapshotStore(spark, new_run_dir(spark, job))
+
+
+def _refreshed_store(spark: SparkSession, root: str, job: str):
+    from tictrail.plans import flows
+
+    store = _store(spark, job)
+    flows.end_to_end_refresh(
+        store,
+        raw_telemetry(spark, root),
+        read_input(spark, root, "survey_instruments"),
+        read_input(spark, root, "survey_questions"),
+        read_input(spark, root, "survey_scores"),
+        MAIN_INSTRUMENT,
+        DEFAULT_LOAD_TS,
+    ).collect()
+    return store
+
+
+def load_telemetry_model(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import flows
+
+    return flows.load_from_raw(_store(spark, "load_telemetry_model"), raw_telemetry(spark, root), DEFAULT_LOAD_TS)
+
+
+def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import flows
+
+    return flows.table_counts(_refreshed_store(spark, root, "end_to_end_refresh"))
+
+
+def refresh_survey_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _refreshed_store(spark, root, "refresh_survey_summary").read("survey_summary")
+
+
+def withdraw_consent_erasure(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import flows
+
+    store = _refreshed_store(spark, root, "withdraw_consent_erasure")
+    return flows.withdraw_consent_erasure(store, read_input(spark, root, "user_registry"))
+
+
+def delete_with_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Deletes the games logged under map codes outside the known list, with their participants and samples."""
+    from tictrail.operators.normalize import MAP_NAMES
+    from tictrail.plans import flows
+
+    store = _refreshed_store(spark, root, "delete_with_rules")
+    stray_maps = store.read("maps").where(~F.col("map_code").isin(list(MAP_NAMES))).select("map_id")
+    games = store.read("games").join(stray_maps, "map_id", "left_semi").select("game_id")
+    return flows.delete_rows(store, "games", games)
+
+
+def cell_index_layout(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import flows
+    from tictrail.session import new_run_dir
+
+    samples = game_model(spark, root).samples
+    return flows.write_cell_layout(samples, new_run_dir(spark, "cell_index_layout"))
+
+
+# Integrity ---------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import integrity
+
+    return integrity.check_not_null(survey_model(spark, root))
+
+
+def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import integrity
+
+    return integrity.check_row_rules(survey_model(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import integrity
+
+    return integrity.check_domains(survey_model(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import integrity
+
+    return integrity.check_unique_keys(survey_model(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import integrity
+
+    return integrity.check_foreign_keys(survey_model(spark, root))
+
+
+def validate_model(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import integrity
+
+    return integrity.validate_model(survey_model(spark, root))
+
+
+# Registry and consent ----------------------------------------------------------
+
+
+def enrich_users_from_registry(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import registry
+
+    enriched = registry.enrich_users(game_model(spark, root).users, read_input(spark, root, "user_registry"))
+    return enriched.select("user_name", "account_id", "gender", "experience", "created_at", "consent_given")
+
+
+def validate_user_registry(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import registry
+
+    return registry.validate_user_registry(read_input(spark, root, "user_registry"))
+
+
+def validate_survey_scores(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import registry
+
+    return registry.validate_survey_scores(registered_model(spark, root), read_input(spark, root, "survey_scores"))
+
+
+def consent_audit(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import registry
+
+    return registry.consent_audit(game_model(spark, root), read_input(spark, root, "user_registry"))

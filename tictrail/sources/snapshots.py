@@ -35,6 +35,19 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._resolved: tuple[str, dict[str, str]] | None = None
+
+    def refresh(self) -> None:
+        """Forgets the resolved snapshot, so the next read finds the newest committed one."""
+        self._resolved = None
+
+    def _resolve(self) -> tuple[str, dict[str, str]] | None:
+        if self._resolved is None:
+            row = self._newest_marker()
+            if row is None:
+                return None
+            self._resolved = (row["snapshot"], dict(row["locations"]))
+        return self._resolved
 
     def _newest_marker(self):
         try:
@@ -44,13 +57,13 @@ class SnapshotStore:
         return markers.orderBy(F.col("sequence").desc(), F.col("snapshot").desc()).first()
 
     def current(self) -> str | None:
-        """Id of the newest committed snapshot, or None."""
-        row = self._newest_marker()
-        return row["snapshot"] if row else None
+        """Id of the snapshot this store reads: the newest committed one when first resolved."""
+        resolved = self._resolve()
+        return resolved[0] if resolved else None
 
     def locations(self) -> dict[str, str]:
-        row = self._newest_marker()
-        return dict(row["locations"]) if row else {}
+        resolved = self._resolve()
+        return dict(resolved[1]) if resolved else {}
 
     def tables(self) -> list[str]:
         return sorted(self.locations())
@@ -88,4 +101,5 @@ class SnapshotStore:
         sequence = int(now.timestamp() * 1_000_000)
         marker = self.spark.createDataFrame([(snap, now, sequence, locations)], _MARKER)
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
+        self._resolved = (snap, dict(locations))
         return snap

@@ -322,3 +322,154 @@ def consent_audit(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.operators import registry
 
     return registry.consent_audit(game_model(spark, root), read_input(spark, root, "user_registry"))
+
+
+# Cell analyses -------------------------------------------------------------------
+
+
+def _ss(spark: SparkSession, root: str) -> DataFrame:
+    return game_model(spark, root).session_samples()
+
+
+def health_by_cell(spark: SparkSession, root: str) -> DataFrame:
+    return cells.health_by_cell(_ss(spark, root))
+
+
+def distinct_players_per_cell(spark: SparkSession, root: str) -> DataFrame:
+    return cells.distinct_players_per_cell(_ss(spark, root))
+
+
+def cell_entries(spark: SparkSession, root: str) -> DataFrame:
+    return cells.cell_entries(_ss(spark, root))
+
+
+def cell_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return cells.cell_transitions(_ss(spark, root))
+
+
+def next_cell_model(spark: SparkSession, root: str) -> DataFrame:
+    return cells.next_cell_model(_ss(spark, root))
+
+
+def death_cells(spark: SparkSession, root: str) -> DataFrame:
+    return cells.death_cells(_ss(spark, root))
+
+
+def multi_resolution_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return cells.multi_resolution_heatmap(_ss(spark, root))
+
+
+def map_coverage_by_player(spark: SparkSession, root: str) -> DataFrame:
+    return cells.map_coverage_by_player(_ss(spark, root))
+
+
+def source_cell_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return cells.source_cell_mismatch(_ss(spark, root))
+
+
+# Quality reports -------------------------------------------------------------------
+
+
+def teleport_steps(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import quality
+
+    return quality.teleport_steps(_ss(spark, root))
+
+
+def tic_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import quality
+
+    return quality.tic_gap_report(_ss(spark, root))
+
+
+def duplicate_tic_report(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import quality
+
+    return quality.duplicate_tic_report(_ss(spark, root))
+
+
+def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import quality
+
+    return quality.late_rows_report(_ss(spark, root))
+
+
+def resource_use_per_session(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import quality
+
+    return quality.resource_use_per_session(_ss(spark, root))
+
+
+# Session, player and map reports -------------------------------------------------
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.session_summary(game_model(spark, root))
+
+
+def map_summary(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.map_summary(game_model(spark, root))
+
+
+def episode_path_ranking(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.episode_path_ranking(game_model(spark, root))
+
+
+def speed_by_map(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.speed_by_map(game_model(spark, root))
+
+
+def daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.daily_activity(game_model(spark, root))
+
+
+def player_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.player_scorecard(survey_model(spark, root), read_input(spark, root, "user_registry"))
+
+
+def players_without_survey(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.players_without_survey(survey_model(spark, root))
+
+
+def survey_by_experience(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.survey_by_experience(survey_model(spark, root), read_input(spark, root, "user_registry"))
+
+
+def survey_by_speed_quartile(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.survey_by_speed_quartile(survey_model(spark, root))
+
+
+def survey_item_stats(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.survey_item_stats(survey_model(spark, root))
+
+
+def survey_completeness(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.survey_completeness(survey_model(spark, root))
+
+
+def subscale_reliability(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.subscale_reliability(survey_model(spark, root))

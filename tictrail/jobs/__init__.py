@@ -473,3 +473,36 @@ def subscale_reliability(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.plans import reports
 
     return reports.subscale_reliability(survey_model(spark, root))
+
+
+# Sketches and sampling -------------------------------------------------------------
+
+
+def approx_distinct_cells_per_map(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import sketches
+
+    return sketches.approx_distinct_cells_per_map(_ss(spark, root))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import sketches
+
+    return sketches.approx_session_duration_quantiles(_ss(spark, root))
+
+
+def approx_heavy_hitter_cells(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import sketches
+
+    return sketches.approx_heavy_hitter_cells(_ss(spark, root))
+
+
+def sample_sessions(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import sketches
+
+    return sketches.sample_sessions(_ss(spark, root), 0.1, 42)
+
+
+def incremental_telemetry_load(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import flows
+
+    return flows.incremental_load(_store(spark, "incremental_telemetry_load"), raw_telemetry(spark, root), DEFAULT_LOAD_TS)

@@ -195,3 +195,58 @@ def write_cell_layout(samples: DataFrame, out_dir: str, size: int = 250) -> Data
         .parquet(f"{out_dir}/by_participant")
     )
     return samples.sparkSession.read.parquet(f"{out_dir}/by_cell")
+
+
+KEYS_TABLE = "session_cell_keys"
+
+
+def merge_batch(store: SnapshotStore, batch_feed: DataFrame, batch_id: str, load_ts: datetime = DEFAULT_LOAD_TS) -> bool:
+    """Merges one batch of clean rows into the model without a rebuild; returns False if already merged.
+
+    The dimension keys (distinct player, episode, map and source cell) not
+    stored yet are appended, and so are the batch's samples; every
+    dimension table is a projection of those keys with stable ids, so
+    existing rows and ids never change.  The batch id is committed in the
+    same snapshot, so merging it again adds nothing.
+    """
+    if batch_id in store.batches():
+        return False
+    st = normalize.staging(batch_feed)
+    keys = normalize.cell_keys(st)
+    if KEYS_TABLE in store.tables():
+        keys = keys.join(store.read(KEYS_TABLE), [*schemas.SESSION_KEY, "source_cell"], "left_anti")
+    store.publish({}, appends={KEYS_TABLE: keys, "samples": normalize.derive_samples(st, load_ts)}, batch=batch_id)
+    return True
+
+
+def publish_dimensions(store: SnapshotStore, load_ts: datetime = DEFAULT_LOAD_TS) -> None:
+    """Publishes the six dimension tables derived from the merged keys."""
+    keys = store.read(KEYS_TABLE)
+    users = normalize.derive_users(keys, load_ts)
+    dims = {
+        "users": users,
+        "players": normalize.derive_players(users),
+        "maps": normalize.derive_maps(keys),
+        "sectors": normalize.derive_sectors(keys),
+        "games": normalize.derive_games(keys, load_ts),
+        "participants": normalize.derive_participants(keys, load_ts),
+    }
+    store.publish({n: normalize.stored(n, df) for n, df in dims.items()})
+
+
+def incremental_load(store: SnapshotStore, raw: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Merges the raw feed day by day of arrival, in date order; returns the count row.
+
+    An exact repeat carries the same arrival time as its original, so
+    removing repeats within a day removes them across days too.
+    """
+    valid = cleaning.valid_rows(raw).withColumn("_day", F.to_date("received_at")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [r["_day"] for r in valid.select("_day").distinct().orderBy("_day").collect()]
+        for day in days:
+            batch = cleaning.clean_feed(valid.where(F.col("_day") == F.lit(day)).drop("_day"))
+            merge_batch(store, batch, f"day={day.isoformat()}", load_ts)
+    finally:
+        valid.unpersist()
+    publish_dimensions(store, load_ts)
+    return count_row(store.spark, {n: store.read(n) for n in COUNT_COLUMNS})

@@ -17,7 +17,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
 _MARKER = StructType(
     [
@@ -25,6 +25,7 @@ _MARKER = StructType(
         StructField("published_at", TimestampNTZType(), False),
         StructField("sequence", LongType(), False),
         StructField("locations", MapType(StringType(), StringType()), False),
+        StructField("batches", ArrayType(StringType()), False),
     ]
 )
 
@@ -35,7 +36,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._resolved: tuple[str, dict[str, str]] | None = None
+        self._resolved: tuple[str, dict[str, str], list[str]] | None = None
 
     def refresh(self) -> None:
         """Forgets the resolved snapshot, so the next read finds the newest committed one."""
@@ -46,7 +47,7 @@ class SnapshotStore:
             row = self._newest_marker()
             if row is None:
                 return None
-            self._resolved = (row["snapshot"], dict(row["locations"]))
+            self._resolved = (row["snapshot"], dict(row["locations"]), list(row["batches"] or []))
         return self._resolved
 
     def _newest_marker(self):
@@ -65,14 +66,20 @@ class SnapshotStore:
         resolved = self._resolve()
         return dict(resolved[1]) if resolved else {}
 
+    def batches(self) -> list[str]:
+        """Ids of the batches merged into the resolved snapshot, in merge order."""
+        resolved = self._resolve()
+        return list(resolved[2]) if resolved else []
+
     def tables(self) -> list[str]:
         return sorted(self.locations())
 
     def read(self, table: str) -> DataFrame:
+        """The table as of the resolved snapshot; an appended table spans several folders."""
         where = self.locations().get(table)
         if where is None:
             raise FileNotFoundError(f"table {table} is not published under {self.root}")
-        return self.spark.read.parquet(where)
+        return self.spark.read.parquet(*where.split(","))
 
     def publish(
         self,
@@ -80,13 +87,19 @@ class SnapshotStore:
         sort_within: Mapping[str, list[str]] | None = None,
         keep: bool = True,
         drop: tuple[str, ...] = (),
+        appends: Mapping[str, DataFrame] | None = None,
+        batch: str | None = None,
     ) -> str:
-        """Writes `tables`, then commits them with the current unchanged ones; returns the snapshot id.
+        """Writes `tables` (replacing) and `appends` (adding rows), then commits them with the current
+        unchanged tables; returns the snapshot id.
 
         With keep=False only the given tables form the new set; names in
-        `drop` leave the set.
+        `drop` leave the set.  Appended rows go to a new folder that the
+        table's location list gains, so earlier rows are never rewritten.
+        A `batch` id is recorded with the snapshot, in the same commit.
         """
         previous = self.locations() if keep else {}
+        batches = self.batches() + ([batch] if batch else [])
         now = datetime.now()
         snap = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         locations = {k: v for k, v in previous.items() if k not in drop}
@@ -98,8 +111,12 @@ class SnapshotStore:
             where = f"{self.root}/snapshots/{snap}/{name}"
             out.write.mode("errorifexists").parquet(where)
             locations[name] = where
+        for name, df in (appends or {}).items():
+            where = f"{self.root}/snapshots/{snap}/{name}"
+            df.write.mode("errorifexists").parquet(where)
+            locations[name] = f"{locations[name]},{where}" if name in locations else where
         sequence = int(now.timestamp() * 1_000_000)
-        marker = self.spark.createDataFrame([(snap, now, sequence, locations)], _MARKER)
+        marker = self.spark.createDataFrame([(snap, now, sequence, locations, batches)], _MARKER)
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
-        self._resolved = (snap, dict(locations))
+        self._resolved = (snap, dict(locations), batches)
         return snap

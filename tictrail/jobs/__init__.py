@@ -506,3 +506,105 @@ def incremental_telemetry_load(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.plans import flows
 
     return flows.incremental_load(_store(spark, "incremental_telemetry_load"), raw_telemetry(spark, root), DEFAULT_LOAD_TS)
+
+
+# Streaming ---------------------------------------------------------------------------
+
+
+def _telemetry_stream(spark: SparkSession, root: str):
+    from tictrail.streaming.sources import table_stream
+
+    return table_stream(spark, root, "telemetry_raw", glob="telemetry_raw*.parquet")
+
+
+def _stream_dirs(spark: SparkSession, job: str):
+    from tictrail.session import new_run_dir
+    from tictrail.sources.snapshots import SnapshotStore
+
+    run = new_run_dir(spark, job)
+    return SnapshotStore(spark, f"{run}/store"), f"{run}/checkpoints", run
+
+
+def stream_clean_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.streaming import clean
+    from tictrail.streaming.sources import run_until_caught_up
+
+    _, checkpoints, run = _stream_dirs(spark, "stream_clean_telemetry")
+    run_until_caught_up(*clean.start_clean_telemetry(_telemetry_stream(spark, root), f"{run}/out", checkpoints))
+    return spark.read.schema(read_input(spark, root, "telemetry_raw").schema).parquet(f"{run}/out/clean")
+
+
+def _stream_aggregate(spark, root, job, start, result):
+    from tictrail.streaming.clean import clean_stream
+    from tictrail.streaming.sources import run_until_caught_up
+
+    store, checkpoints, _ = _stream_dirs(spark, job)
+    run_until_caught_up(start(clean_stream(_telemetry_stream(spark, root)), store, checkpoints))
+    return result(store)
+
+
+def stream_cell_visits(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.streaming import aggregates
+
+    return _stream_aggregate(spark, root, "stream_cell_visits", aggregates.start_cell_visits, aggregates.cell_visits)
+
+
+def stream_ingest_volume_windows(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.streaming import aggregates
+
+    return _stream_aggregate(
+        spark, root, "stream_ingest_volume_windows", aggregates.start_volume_windows, aggregates.volume_windows
+    )
+
+
+def stream_active_players_sliding(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.streaming import aggregates
+
+    return _stream_aggregate(
+        spark, root, "stream_active_players_sliding", aggregates.start_active_players, aggregates.active_players
+    )
+
+
+def stream_play_bouts(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.streaming import aggregates
+
+    return _stream_aggregate(spark, root, "stream_play_bouts", aggregates.start_play_bouts, aggregates.play_bouts)
+
+
+def stream_player_movement(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.streaming import movement
+
+    return _stream_aggregate(
+        spark, root, "stream_player_movement", movement.start_player_movement, lambda s: movement.player_totals(s.read(movement.CHUNKS))
+    )
+
+
+def stream_telemetry_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import flows
+    from tictrail.streaming import ingest
+
+    def result(store):
+        flows.publish_dimensions(store, DEFAULT_LOAD_TS)
+        return flows.count_row(spark, {n: store.read(n) for n in flows.COUNT_COLUMNS})
+
+    return _stream_aggregate(spark, root, "stream_telemetry_ingest", ingest.start_telemetry_ingest, result)
+
+
+def stream_survey_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import flows
+    from tictrail.plans import model as model_mod
+    from tictrail.streaming import ingest
+    from tictrail.streaming.sources import run_until_caught_up, table_stream
+
+    store, checkpoints, _ = _stream_dirs(spark, "stream_survey_upsert")
+    flows.load_from_raw(store, raw_telemetry(spark, root), DEFAULT_LOAD_TS).collect()
+    from tictrail.operators import survey
+
+    registered = survey.register_instruments(
+        model_mod.from_store(store), read_input(spark, root, "survey_instruments"), read_input(spark, root, "survey_questions")
+    )
+    store.publish({"instruments": registered.instruments, "questions": registered.questions})
+    static = model_mod.from_store(store)
+    scores = table_stream(spark, root, "survey_scores", glob="survey_scores*.parquet")
+    run_until_caught_up(*ingest.start_survey_upsert(scores, static, store, checkpoints))
+    return ingest.upserted_scores(store, static)

@@ -11,6 +11,7 @@ their existing folders.  Nothing is overwritten in place.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping
 from datetime import datetime
@@ -30,8 +31,21 @@ _MARKER = StructType(
 )
 
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(root: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(root, threading.Lock())
+
+
 class SnapshotStore:
-    """Sets of tables published together under `root`."""
+    """Sets of tables published together under `root`.
+
+    Publishing is serialized within a process (streaming queries may share
+    a store); separate processes should each own their store.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -98,6 +112,11 @@ class SnapshotStore:
         table's location list gains, so earlier rows are never rewritten.
         A `batch` id is recorded with the snapshot, in the same commit.
         """
+        with _lock_for(self.root):
+            self.refresh()
+            return self._publish_locked(tables, sort_within, keep, drop, appends or {}, batch)
+
+    def _publish_locked(self, tables, sort_within, keep, drop, appends, batch) -> str:
         previous = self.locations() if keep else {}
         batches = self.batches() + ([batch] if batch else [])
         now = datetime.now()
@@ -111,7 +130,7 @@ class SnapshotStore:
             where = f"{self.root}/snapshots/{snap}/{name}"
             out.write.mode("errorifexists").parquet(where)
             locations[name] = where
-        for name, df in (appends or {}).items():
+        for name, df in appends.items():
             where = f"{self.root}/snapshots/{snap}/{name}"
             df.write.mode("errorifexists").parquet(where)
             locations[name] = f"{locations[name]},{where}" if name in locations else where

@@ -608,3 +608,45 @@ def stream_survey_upsert(spark: SparkSession, root: str) -> DataFrame:
     scores = table_stream(spark, root, "survey_scores", glob="survey_scores*.parquet")
     run_until_caught_up(*ingest.start_survey_upsert(scores, static, store, checkpoints))
     return ingest.upserted_scores(store, static)
+
+
+# Graphs over cells -------------------------------------------------------------------
+
+
+def cell_regions(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import graph
+
+    return graph.cell_regions(_ss(spark, root))
+
+
+def cell_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import graph
+
+    return graph.cell_flow_rank(_ss(spark, root))
+
+
+# Learning and anomalies ----------------------------------------------------------------
+
+
+def survey_score_regression(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import learning
+
+    return learning.survey_score_regression(survey_model(spark, root))
+
+
+def player_style_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import learning
+
+    return learning.player_style_clusters(game_model(spark, root))
+
+
+def movement_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import learning
+
+    return learning.movement_anomaly_scores(game_model(spark, root))
+
+
+def position_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import graph
+
+    return graph.position_hotspot_clusters(_ss(spark, root))

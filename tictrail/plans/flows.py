@@ -194,7 +194,8 @@ def write_cell_layout(samples: DataFrame, out_dir: str, size: int = 250) -> Data
         .write.mode("errorifexists")
         .parquet(f"{out_dir}/by_participant")
     )
-    return samples.sparkSession.read.parquet(f"{out_dir}/by_cell")
+    columns = [c for c in samples.columns if c != "registered_at"] + ["cell_x", "cell_y"]
+    return samples.sparkSession.read.parquet(f"{out_dir}/by_cell").select(*columns)
 
 
 KEYS_TABLE = "session_cell_keys"

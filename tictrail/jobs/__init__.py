@@ -90,7 +90,7 @@ def grid_cells(spark: SparkSession, root: str) -> DataFrame:
     return cells.grid_cells(game_model(spark, root).session_samples())
 
 
-# The reference analyses and views -------------------------------------------
+# The core analyses and views --------------------------------------------------
 
 
 def session_duration_by_map(spark: SparkSession, root: str) -> DataFrame:

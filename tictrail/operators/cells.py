@@ -218,3 +218,17 @@ def death_cells(ss: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("deaths"))
         .select(*MAP_KEY, cell_label().alias("cell"), "deaths")
     )
+
+
+def probe_layout(layout: DataFrame, participants_of_maps: DataFrame, cell_x: int, cell_y: int) -> DataFrame:
+    """cell_probe over the cell-clustered sample layout: one row (samples, avg_health).
+
+    The equality on the stored cell columns reaches the Parquet scan, whose
+    row-group statistics skip everything outside the cell because the layout
+    is sorted by cell; the map is then chosen with a semi-join to its
+    participants.
+    """
+    in_cell = layout.where((F.col("cell_x") == cell_x) & (F.col("cell_y") == cell_y))
+    return in_cell.join(participants_of_maps.select("participant_id"), "participant_id", "left_semi").agg(
+        F.count(F.lit(1)).alias("samples"), F.avg("health").alias("avg_health")
+    )

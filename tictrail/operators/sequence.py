@@ -53,9 +53,13 @@ def with_previous(
     lagged = d.select(
         "*",
         (F.row_number().over(w) == 1).alias("_chunk_first"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_chunk_last"),
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
     )
-    last = d.groupBy(*keys, CHUNK).agg(F.max(F.struct(*order_all)).alias("_last"))
+    # The last row of every chunk comes from the same ordered rows as the
+    # main branch, so both read one shuffle of the input; only one row per
+    # chunk moves on to find each chunk's predecessor.
+    last = lagged.where(F.col("_chunk_last")).select(*keys, CHUNK, F.struct(*order_all).alias("_last"))
     before = last.select(
         *keys, CHUNK, F.lag("_last").over(Window.partitionBy(*keys).orderBy(CHUNK)).alias("_before")
     ).where(F.col("_before").isNotNull())

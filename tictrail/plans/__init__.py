@@ -1 +1 @@
-"""The model as a whole, the reference analyses, reports and end-to-end flows."""
+"""The model as a whole, the core analyses and views, reports and end-to-end flows."""

@@ -62,7 +62,17 @@ def component_labels(xs: np.ndarray, ys: np.ndarray, diagonal: bool = False) ->
         labels = new
 
 
-def _regions(frame: pd.DataFrame, diagonal: bool = False) -> pd.DataFrame:
+def _regions(frame: pd.DataFrame) -> pd.DataFrame:
+    """Regions of one map's cells linked by shared edges."""
+    return _label_frame(frame, diagonal=False)
+
+
+def _touching_regions(frame: pd.DataFrame) -> pd.DataFrame:
+    """Regions of one map's cells linked by shared edges or corners."""
+    return _label_frame(frame, diagonal=True)
+
+
+def _label_frame(frame: pd.DataFrame, diagonal: bool) -> pd.DataFrame:
     frame = frame.sort_values(["x", "y"]).reset_index(drop=True)
     xs, ys = frame["x"].to_numpy(np.int64), frame["y"].to_numpy(np.int64)
     labels = component_labels(xs, ys, diagonal)
@@ -185,9 +195,7 @@ def position_hotspot_clusters(ss: DataFrame, cell: int = HOTSPOT_CELL, min_sampl
         F.max("pos_y").alias("_maxy"),
     )
     dense = squares.where(F.col("samples") >= min_samples)
-    labelled = dense.select(*MAP_KEY, "x", "y").groupBy(*MAP_KEY).applyInPandas(
-        lambda f: _regions(f, diagonal=True), _REGION_OUT
-    )
+    labelled = dense.select(*MAP_KEY, "x", "y").groupBy(*MAP_KEY).applyInPandas(_touching_regions, _REGION_OUT)
     joined = labelled.join(dense, [*MAP_KEY, "x", "y"])
     return joined.groupBy(*MAP_KEY, "lx", "ly").agg(
         F.count(F.lit(1)).alias("squares"),

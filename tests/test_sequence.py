@@ -76,3 +76,16 @@ def test_visits_sum_to_samples(spark, sf0001):
     m = jobs.game_model(spark, sf0001)
     total = jobs.cell_visits(spark, sf0001).agg(F.sum("visits")).first()[0]
     assert total == m.samples.count()
+
+
+def test_gap_and_late_reports_across_small_chunks(spark, sf0001):
+    from tictrail import jobs
+    from tictrail.operators import quality
+
+    ss = jobs._ss(spark, sf0001)
+    plain = ss.drop("_chunk")
+    for name in ["tic_gap_report", "late_rows_report"]:
+        whole = sorted(map(tuple, getattr(quality, name)(ss).collect()))
+        for chunk in [7, 100]:
+            split = sorted(map(tuple, getattr(quality, name)(plain, chunk_tics=chunk).collect()))
+            assert split == whole, (name, chunk)

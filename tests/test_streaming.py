@@ -82,3 +82,19 @@ def test_live_aggregates_match_batch_after_restarts(spark, tmp_path):
 def test_table_stream_reads_one_table_of_a_folder(spark, sf0001):
     stream = table_stream(spark, sf0001, "telemetry_raw", glob="telemetry_raw*.parquet")
     assert stream.isStreaming and stream.columns[0] == "player_name"
+
+
+def test_bout_gap_of_exactly_ten_minutes_stays_in_the_bout(spark, tmp_path):
+    from datetime import timedelta
+
+    base = fixtures.ARRIVAL
+    arrivals = [base, base + timedelta(minutes=10), base + timedelta(minutes=20, microseconds=1)]
+    frames = [fixtures.telemetry(spark, [("p", 1, "E1M1", i + 1, 0, 0, 1)], received=t) for i, t in enumerate(arrivals)]
+    raw = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    src = str(tmp_path / "src")
+    raw.coalesce(1).write.parquet(src)
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    stream = spark.readStream.schema(raw.schema).parquet(src)
+    run_until_caught_up(aggregates.start_play_bouts(clean.clean_stream(stream), store, str(tmp_path / "ck")))
+    bouts = sorted((r["bout_start"], r["bout_end"], r["samples"]) for r in aggregates.play_bouts(store).collect())
+    assert bouts == [(arrivals[0], arrivals[1], 2), (arrivals[2], arrivals[2], 1)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tictrail.operators import cells, cleaning, normalize, trajectory
+from tictrail.operators import cells, cleaning, trajectory
 from tictrail.plans import analytics
 from tictrail.plans import model as model_mod
 from tictrail.session import DEFAULT_LOAD_TS
@@ -35,40 +35,49 @@ def validate_staging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_telemetry(raw_telemetry(spark, root))
+    """Writes clean rows, quarantine and counts to a new run folder; returns the clean rows written."""
+    from tictrail.session import new_run_dir
+
+    out = new_run_dir(spark, "clean_telemetry")
+    cleaning.write_clean_telemetry(raw_telemetry(spark, root), out).collect()
+    return spark.read.schema(raw_telemetry(spark, root).schema).parquet(f"{out}/clean")
 
 
-def _keys(spark, root):
-    m = game_model(spark, root)
-    return normalize.cell_keys(normalize.staging(m.feed))
+def _written(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    """Writes a job's table to a new run folder and returns it read back."""
+    from tictrail.session import new_run_dir
+
+    out = new_run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
 
 
 def derive_users(spark: SparkSession, root: str) -> DataFrame:
-    return game_model(spark, root).users
+    return _written(spark, "derive_users", game_model(spark, root).users)
 
 
 def derive_players(spark: SparkSession, root: str) -> DataFrame:
-    return game_model(spark, root).players
+    return _written(spark, "derive_players", game_model(spark, root).players)
 
 
 def derive_maps(spark: SparkSession, root: str) -> DataFrame:
-    return game_model(spark, root).maps
+    return _written(spark, "derive_maps", game_model(spark, root).maps)
 
 
 def derive_sectors(spark: SparkSession, root: str) -> DataFrame:
-    return game_model(spark, root).sectors
+    return _written(spark, "derive_sectors", game_model(spark, root).sectors)
 
 
 def derive_games(spark: SparkSession, root: str) -> DataFrame:
-    return game_model(spark, root).games
+    return _written(spark, "derive_games", game_model(spark, root).games)
 
 
 def derive_participants(spark: SparkSession, root: str) -> DataFrame:
-    return game_model(spark, root).participants
+    return _written(spark, "derive_participants", game_model(spark, root).participants)
 
 
 def derive_samples(spark: SparkSession, root: str) -> DataFrame:
-    return game_model(spark, root).samples
+    return _written(spark, "derive_samples", game_model(spark, root).samples)
 
 
 # Trajectory and grid building blocks ----------------------------------------
@@ -406,7 +415,7 @@ def resource_use_per_session(spark: SparkSession, root: str) -> DataFrame:
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.plans import reports
 
-    return reports.session_summary(game_model(spark, root))
+    return _written(spark, "session_summary", reports.session_summary(game_model(spark, root)))
 
 
 def map_summary(spark: SparkSession, root: str) -> DataFrame:

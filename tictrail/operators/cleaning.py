@@ -8,8 +8,6 @@ trimmed or case-folded: 'E3M2 ' is a map code of its own.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,24 +57,17 @@ def clean_telemetry(raw: DataFrame) -> DataFrame:
     return clean_feed(raw).drop(CHUNK)
 
 
-@dataclass(frozen=True)
-class CleanReport:
-    valid_rows: int
-    invalid_rows: int
-    repeated_rows: int
-    clean_rows: int
-
-
-def write_clean_telemetry(raw: DataFrame, out_dir: str) -> CleanReport:
-    """Writes clean rows to out_dir/clean and the quarantine to out_dir/quarantine; returns counts."""
+def write_clean_telemetry(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Writes the clean rows (out_dir/clean), the quarantine with broken rules (out_dir/quarantine)
+    and a one-row report of valid, invalid and repeated rows (out_dir/report); returns the report."""
     clean_telemetry(raw).write.mode("errorifexists").parquet(f"{out_dir}/clean")
     quarantine(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     spark = raw.sparkSession
-    counts = raw.agg(F.count_if(is_valid()).alias("valid"), F.count_if(~is_valid()).alias("invalid")).first()
-    clean_rows = spark.read.parquet(f"{out_dir}/clean").count()
-    return CleanReport(
-        valid_rows=counts["valid"],
-        invalid_rows=counts["invalid"],
-        repeated_rows=counts["valid"] - clean_rows,
-        clean_rows=clean_rows,
+    written = spark.read.parquet(f"{out_dir}/clean")
+    counts = raw.agg(F.count_if(is_valid()).alias("valid_rows"), F.count_if(~is_valid()).alias("invalid_rows"))
+    counts = counts.withColumn("clean_rows", written.agg(F.count(F.lit(1))).scalar())
+    report = counts.select(
+        "valid_rows", "invalid_rows", (F.col("valid_rows") - F.col("clean_rows")).alias("repeated_rows"), "clean_rows"
     )
+    report.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")

@@ -62,8 +62,8 @@ def validate_survey_scores(model: Model, scores: DataFrame) -> DataFrame:
     items = model.questions.select("instrument_id", "item_pos", F.lit(True).alias("_item"))
     users = model.users.select("user_name", F.lit(True).alias("_user"))
     linked = (
-        scores.join(F.broadcast(inst), "instrument", "left")
-        .join(F.broadcast(items), ["instrument_id", "item_pos"], "left")
+        scores.join(inst, "instrument", "left")
+        .join(items, ["instrument_id", "item_pos"], "left")
         .join(users, "user_name", "left")
     )
     known = F.col("instrument_id").isNotNull()

@@ -151,10 +151,20 @@ def enrolled_model(spark: SparkSession, root: str) -> model_mod.Model:
 
 
 def survey_model(spark: SparkSession, root: str) -> model_mod.Model:
-    """Game model, catalog registered, users enrolled in the main instrument, scores merged."""
+    """Game model, catalog registered, users enrolled in the main instrument, scores merged.
+
+    The user and survey tables (one row per user, sheet or score, far fewer
+    than the samples) are checkpointed to the shared folder, so the queries
+    built on them do not replay the registration and merge plans each time
+    they read a table.
+    """
     from tictrail.operators import survey
+    from tictrail.session import shared_dir
 
-    return survey.merge_scores(enrolled_model(spark, root), read_input(spark, root, "survey_scores")).model
+    shared_dir(spark)
+    merged = survey.merge_scores(enrolled_model(spark, root), read_input(spark, root, "survey_scores")).model
+    kept = {n: merged.table(n).checkpoint() for n in ["users", "players", "instruments", "questions", "answers", "responses"]}
+    return merged.with_tables(**kept)
 
 
 def register_instrument(spark: SparkSession, root: str) -> DataFrame:

@@ -116,9 +116,12 @@ def above_average_responses(model: Model) -> DataFrame:
     """
     spans = trajectory.tic_span(model.session_samples())
     per_player = spans.groupBy("player_name").agg(F.sum(F.col("tics").cast("long")).alias("total_tics"))
-    players = per_player.agg(F.count(F.lit(1)).cast("decimal(38,0)")).scalar()
-    grand = per_player.agg(F.sum("total_tics").cast("decimal(38,0)")).scalar()
-    above = per_player.where(F.col("total_tics").cast("decimal(38,0)") * players > grand)
+    totals = per_player.agg(
+        F.struct(
+            F.count(F.lit(1)).cast("decimal(38,0)").alias("players"), F.sum("total_tics").cast("decimal(38,0)").alias("grand")
+        )
+    ).scalar()
+    above = per_player.where(F.col("total_tics").cast("decimal(38,0)") * totals["players"] > totals["grand"])
     from tictrail.operators import survey
 
     answers = survey.player_responses(model).join(

@@ -33,6 +33,9 @@ _MARKER = StructType(
 
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
+# The snapshot this process published last, per root: a writer never has to
+# list the markers again to learn what it just committed.
+_LATEST: dict[str, tuple[str, dict[str, str], list[str]]] = {}
 
 
 def _lock_for(root: str) -> threading.Lock:
@@ -44,7 +47,7 @@ class SnapshotStore:
     """Sets of tables published together under `root`.
 
     Publishing is serialized within a process (streaming queries may share
-    a store); separate processes should each own their store.
+    a store); one process at a time should write a store.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -56,7 +59,9 @@ class SnapshotStore:
         """Forgets the resolved snapshot, so the next read finds the newest committed one."""
         self._resolved = None
 
-    def _resolve(self) -> tuple[str, dict[str, str]] | None:
+    def _resolve(self) -> tuple[str, dict[str, str], list[str]] | None:
+        if self._resolved is None and self.root in _LATEST:
+            self._resolved = _LATEST[self.root]
         if self._resolved is None:
             row = self._newest_marker()
             if row is None:
@@ -138,4 +143,5 @@ class SnapshotStore:
         marker = self.spark.createDataFrame([(snap, now, sequence, locations, batches)], _MARKER)
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
         self._resolved = (snap, dict(locations), batches)
+        _LATEST[self.root] = self._resolved
         return snap

@@ -67,7 +67,9 @@ class Model:
 
 
 def empty(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], schemas.MODEL_TABLES[table])
+    """An empty table whose plan carries an exact size of zero, so joins with it broadcast or vanish."""
+    schema = schemas.MODEL_TABLES[table]
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def from_feed(

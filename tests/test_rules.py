@@ -181,3 +181,17 @@ def test_injected_faults_are_counted(spark):
     assert fks["games.map_id"] == 1 and sum(fks.values()) == 1
     nulls = integrity.check_not_null(bad).collect()
     assert len(nulls) == 40 and all(r["violations"] == 0 for r in nulls)
+
+
+def test_game_with_two_participants_is_one_session(spark, tmp_path):
+    store = flows.SnapshotStore(spark, str(tmp_path / "g"))
+    rows = [("p1", 1, "E1M1", 1, 0, 0, 1), ("p1", 1, "E1M1", 36, 0, 0, 1), ("p2", 1, "E1M1", 71, 0, 0, 1), ("p2", 1, "E1M1", 141, 0, 0, 1)]
+    flows.load_from_raw(store, fixtures.telemetry(spark, rows)).collect()
+    stored = model_mod.from_store(store)
+    first = stored.games.orderBy("game_id").first()["game_id"]
+    shared = stored.with_tables(
+        participants=stored.participants.withColumn("game_id", F.lit(first)),
+        games=stored.games.where(F.col("game_id") == first),
+    )
+    got = [tuple(r) for r in analytics.session_duration_by_map(shared).collect()]
+    assert got == [("E1M1", "E1M1", 1, 4.0)]

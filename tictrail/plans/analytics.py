@@ -26,10 +26,10 @@ def session_duration_by_map(model: Model, tics_per_second: int = TICS_PER_SECOND
     Durations are game tic spans over all participants of the game; the
     mean is rounded exactly from the integer tic total.
     """
-    spans = trajectory.tic_span(model.session_samples())
-    per_game = spans.groupBy(ids.game_id(*SESSION_KEY).alias("game_id"), *MAP_KEY).agg(
-        (F.max("last_tic") - F.min("first_tic")).alias("tics")
-    )
+    ss = model.session_samples()
+    # Built from the feed, every game is one session; a stored game may hold several.
+    game = ["game_id", *MAP_KEY] if "game_id" in ss.columns else SESSION_KEY
+    per_game = ss.groupBy(*game).agg((F.max("tic") - F.min("tic")).alias("tics"))
     maps = model.maps.select(*MAP_KEY, "map_name")
     grouped = (
         per_game.join(maps, MAP_KEY)

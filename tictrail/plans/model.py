@@ -53,7 +53,11 @@ class Model:
         return {name: normalize.stored(name, df) for name, df in self.tables().items()}
 
     def session_samples(self) -> DataFrame:
-        """Samples with their session's player_name, episode and map_code, chunk-partitioned."""
+        """Samples with their session's player_name, episode and map_code, chunk-partitioned.
+
+        Read from a snapshot, the samples also carry their game_id, since a
+        stored game may have several participants.
+        """
         if self.feed is not None:
             return self.feed
         keys = (
@@ -61,7 +65,7 @@ class Model:
             .join(self.players.select("player_id", "player_name"), "player_id")
             .join(normalize.stored("games", self.games).select("game_id", "map_id"), "game_id")
             .join(self.maps.select("map_id", "episode", "map_code"), "map_id")
-            .select("participant_id", *schemas.SESSION_KEY)
+            .select("participant_id", "game_id", *schemas.SESSION_KEY)
         )
         return chunked(self.samples.join(keys, "participant_id"))
 

@@ -101,8 +101,10 @@ def health_by_cell(ss: DataFrame) -> DataFrame:
 def distinct_players_per_cell(ss: DataFrame) -> DataFrame:
     """Distinct players and sessions that were ever in each cell.
 
-    Rows are first reduced to distinct (map, cell, player) pairs, which
-    combine map-side, so a hot cell never gathers its raw samples in one task.
+    Within one map a player has exactly one session, so the two counts are
+    equal per cell.  Rows are first reduced to distinct (map, cell, player)
+    pairs, which combine map-side, so a hot cell never gathers its raw
+    samples in one task.
     """
     per_session = with_cells(ss).select(*MAP_KEY, "cell_x", "cell_y", "player_name").distinct()
     return per_session.groupBy(*MAP_KEY, "cell_x", "cell_y").agg(

@@ -98,7 +98,15 @@ class SnapshotStore:
         where = self.locations().get(table)
         if where is None:
             raise FileNotFoundError(f"table {table} is not published under {self.root}")
-        return self.spark.read.parquet(*where.split(","))
+        paths = where.split(",")
+        try:
+            return self.spark.read.parquet(*paths)
+        except Exception:  # folders partitioned by column cannot share one file index
+            parts = [self.spark.read.parquet(path) for path in paths]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def publish(
         self,
@@ -108,6 +116,7 @@ class SnapshotStore:
         drop: tuple[str, ...] = (),
         appends: Mapping[str, DataFrame] | None = None,
         batch: str | None = None,
+        partition_by: Mapping[str, list[str]] | None = None,
     ) -> str:
         """Writes `tables` (replacing) and `appends` (adding rows), then commits them with the current
         unchanged tables; returns the snapshot id.
@@ -119,9 +128,9 @@ class SnapshotStore:
         """
         with _lock_for(self.root):
             self.refresh()
-            return self._publish_locked(tables, sort_within, keep, drop, appends or {}, batch)
+            return self._publish_locked(tables, sort_within, keep, drop, appends or {}, batch, partition_by or {})
 
-    def _publish_locked(self, tables, sort_within, keep, drop, appends, batch) -> str:
+    def _publish_locked(self, tables, sort_within, keep, drop, appends, batch, partition_by) -> str:
         previous = self.locations() if keep else {}
         batches = self.batches() + ([batch] if batch else [])
         now = datetime.now()
@@ -137,7 +146,7 @@ class SnapshotStore:
             locations[name] = where
         for name, df in appends.items():
             where = f"{self.root}/snapshots/{snap}/{name}"
-            df.write.mode("errorifexists").parquet(where)
+            df.write.mode("errorifexists").partitionBy(*partition_by.get(name, [])).parquet(where)
             locations[name] = f"{locations[name]},{where}" if name in locations else where
         sequence = int(now.timestamp() * 1_000_000)
         marker = self.spark.createDataFrame([(snap, now, sequence, locations, batches)], _MARKER)

@@ -10,6 +10,7 @@ paths plus the steps joining consecutive chunks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,14 @@ from tictrail.sources.snapshots import SnapshotStore
 
 ROWS = "movement_rows"
 CHUNKS = "movement_chunks"
+# Stored rows are filed under a hash bucket of their session, so a batch reads
+# back only the buckets of the sessions it touches, not the whole history.
+BUCKETS = 64
+BUCKET = "_bucket"
+
+
+def _bucket():
+    return F.pmod(F.xxhash64(*SESSION_KEY), F.lit(BUCKETS)).cast("int")
 
 
 def chunk_summaries(rows: DataFrame) -> DataFrame:
@@ -66,14 +75,23 @@ def merge_rows(store: SnapshotStore, batch: DataFrame, batch_id: str, chunk_tics
     """Appends a batch of clean rows and recomputes the summaries of the chunks it touches."""
     if batch_id in store.batches():
         return
-    rows = batch.select(*SESSION_KEY, chunk_of("tic", chunk_tics).alias(CHUNK), "tic", "pos_x", "pos_y")
-    touched = rows.select(*SESSION_KEY, CHUNK).distinct()
-    have = set(store.tables())
-    stored_rows = store.read(ROWS).join(touched, [*SESSION_KEY, CHUNK], "left_semi") if ROWS in have else None
-    all_rows = rows if stored_rows is None else rows.unionByName(stored_rows)
-    fresh = chunk_summaries(all_rows)
-    chunks = fresh if CHUNKS not in have else store.read(CHUNKS).join(touched, [*SESSION_KEY, CHUNK], "left_anti").unionByName(fresh)
-    store.publish({CHUNKS: chunks}, appends={ROWS: rows}, batch=batch_id)
+    rows = batch.select(*SESSION_KEY, chunk_of("tic", chunk_tics).alias(CHUNK), "tic", "pos_x", "pos_y", _bucket().alias(BUCKET))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = rows.select(*SESSION_KEY, CHUNK).distinct()
+        have = set(store.tables())
+        all_rows = rows
+        if ROWS in have:
+            buckets = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+            stored = store.read(ROWS).where(F.col(BUCKET).isin(buckets))
+            all_rows = rows.unionByName(stored.join(touched, [*SESSION_KEY, CHUNK], "left_semi"))
+        fresh = chunk_summaries(all_rows.drop(BUCKET))
+        chunks = fresh
+        if CHUNKS in have:
+            chunks = store.read(CHUNKS).join(touched, [*SESSION_KEY, CHUNK], "left_anti").unionByName(fresh)
+        store.publish({CHUNKS: chunks}, appends={ROWS: rows.repartition(BUCKET)}, partition_by={ROWS: [BUCKET]}, batch=batch_id)
+    finally:
+        rows.unpersist()
 
 
 def start_player_movement(clean: DataFrame, store: SnapshotStore, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:

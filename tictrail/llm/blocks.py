@@ -5,7 +5,8 @@ equals once.  One Spark row per value would cost far more than the value, so
 each block of documents packs its distinct values into one binary per
 bucket of the value range; the task that owns a bucket answers every block
 with one byte per value.  A value that a block holds a thousand times
-travels once, so a frequent value burdens no task.
+travels once, so a frequent value burdens no task.  A block sends at most one
+row per bucket and never more rows than it has distinct values.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ KEY, BLOCK = "_key", "_block"
 ASKED = "_block long, _bucket long, _step int, _data binary"
 #: Bytes of text that one block holds, about.
 BLOCK_BYTES = 6 << 20
+#: Bytes of text whose values one bucket owns, about, and the fewest buckets.
+BUCKET_BYTES, LEAST_BUCKETS = 24 << 20, 32
 #: Bytes of text whose hashes are in memory at once.
 SLICE_BYTES = 1 << 20
 
@@ -35,7 +38,7 @@ def in_blocks(docs: DataFrame, columns: list[str]) -> tuple[DataFrame, int, int]
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(2 * parts, -(-volume // BLOCK_BYTES))
-    n_buckets = max(parts, n_blocks // 2)
+    n_buckets = max(LEAST_BUCKETS, volume // BUCKET_BYTES)
     keyed = docs.select(*columns, F.xxhash64(*columns).alias(KEY))
     return keyed.withColumn(BLOCK, F.pmod(F.col(KEY), F.lit(n_blocks)).cast("long")), n_blocks, n_buckets
 

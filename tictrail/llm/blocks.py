@@ -60,8 +60,11 @@ def texts(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
 class Question:
     """A block's distinct values, each with further 8-byte columns, dealt to the buckets that own them."""
 
-    def __init__(self, values: np.ndarray, n_buckets: int):
-        """`values`: one row per occurrence; the first column decides the bucket."""
+    def __init__(self, values: np.ndarray, n_buckets: int, halved: bool = False):
+        """`values`: one row per occurrence; the first column decides the bucket.
+
+        `halved` sends the upper 32 bits only, where a rare mix-up does no harm.
+        """
         packed = np.ascontiguousarray(values).view([(f"f{i}", np.uint64) for i in range(values.shape[1])]).ravel()
         if values.shape[1] == 1:
             unique, self.first, self.where, times = np.unique(
@@ -83,6 +86,8 @@ class Question:
         self.order = np.argsort(bucket, kind="stable")
         self.unique, self.twice = unique[self.order], (times[self.order] > 1).astype(np.uint8)
         self.bucket = bucket[self.order]
+        if halved:
+            self.unique = (self.unique >> np.uint64(32)).astype(np.uint32)
 
     def rows(self, block: int, step: int) -> pa.Table:
         cuts = np.flatnonzero(np.diff(self.bucket, prepend=-1))
@@ -109,7 +114,7 @@ class Question:
         return by_unique[self.where]
 
 
-def answered(asked: DataFrame, width: int, answer: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def answered(asked: DataFrame, width: int, answer: Callable[[np.ndarray, np.ndarray], np.ndarray], kind=np.uint64) -> DataFrame:
     """One row per question, its values replaced by one byte each.
 
     `answer(values, twice)` sees every distinct value of each block in one
@@ -119,11 +124,12 @@ def answered(asked: DataFrame, width: int, answer: Callable[[np.ndarray, np.ndar
     def own(table: pa.Table) -> pa.Table:
         table = table.sort_by("_block")
         parts = [np.frombuffer(x, np.uint8) for x in table["_data"].to_pylist()]
-        sizes = [len(x) // (8 * width + 1) for x in parts]
+        size = np.dtype(kind).itemsize * width
+        sizes = [len(x) // (size + 1) for x in parts]
         values = np.concatenate(
-            [x[: 8 * width * n].view(np.uint64).reshape(width, n).T for x, n in zip(parts, sizes, strict=True)]
+            [x[: size * n].view(kind).reshape(width, n).T for x, n in zip(parts, sizes, strict=True)]
         )
-        twice = np.concatenate([x[8 * width * n :] for x, n in zip(parts, sizes, strict=True)])
+        twice = np.concatenate([x[size * n :] for x, n in zip(parts, sizes, strict=True)])
         got = np.split(answer(values, twice), np.cumsum(sizes)[:-1])
         return table.set_column(
             table.schema.get_field_index("_data"), "_data", pa.array([x.tobytes() for x in got], pa.binary())
@@ -136,3 +142,9 @@ def seen_twice(values: np.ndarray, twice: np.ndarray) -> np.ndarray:
     """1 for each value that the corpus holds more than once."""
     _, where, times = np.unique(values[:, 0], return_inverse=True, return_counts=True)
     return ((times + np.bincount(where, weights=twice, minlength=len(times)))[where] > 1).astype(np.uint8)
+
+
+def frequency(values: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """How many hold each value, up to 255; a block that holds it several times counts as two."""
+    _, where, times = np.unique(values[:, 0], return_inverse=True, return_counts=True)
+    return np.minimum(255, times + np.bincount(where, weights=twice, minlength=len(times)))[where].astype(np.uint8)

@@ -73,3 +73,11 @@ def slices(sizes: np.ndarray, most: int):
         held += size
     if first < len(sizes):
         yield first, len(sizes)
+
+
+def runs(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All integers of the ranges [start, end), one range after another."""
+    sizes = end - start
+    if not len(sizes):
+        return np.zeros(0, np.int64)
+    return np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tictrail.llm.blocks import ASKED, BLOCK, SLICE_BYTES, Question, answered, in_blocks, seen_twice, texts
-from tictrail.llm.hashing import RunHashes, slices
+from tictrail.llm.hashing import RunHashes, runs, slices
 
 ALONE, PARTLY, WHOLE, WHOLE_AND_ASKED = 0, 1, 2, 3
 
@@ -143,11 +143,3 @@ def covered(
     again = by_block.cogroup(answers.groupBy(BLOCK)).applyInArrow(ask_again, ASKED)
     both = answers.unionByName(answered(again, 1, seen_twice))
     return by_block.cogroup(both.groupBy(BLOCK)).applyInArrow(close, schema)
-
-
-def runs(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """All integers of the ranges [start, end), one range after another."""
-    sizes = end - start
-    if not len(sizes):
-        return np.zeros(0, np.int64)
-    return np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)

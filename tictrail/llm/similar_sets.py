@@ -6,10 +6,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tictrail.llm.blocks import ASKED, BLOCK, KEY, Question, answered, frequency, in_blocks, texts
+from tictrail.llm.blocks import (
+    ASKED,
+    BLOCK,
+    BLOCK_BYTES,
+    BUCKET_BYTES,
+    KEY,
+    LEAST_BUCKETS,
+    Question,
+    answered,
+    frequency,
+    in_blocks,
+    seen_twice,
+    texts,
+)
 from tictrail.llm.hashing import RunHashes, mix, runs, slices, word_hashes, words
 from tictrail.llm.repeated_words import apart
 from tictrail.session import shared_dir
@@ -138,7 +151,7 @@ def _candidates(docs: DataFrame, shingle: int, similarity: int) -> tuple[DataFra
         parts = list(sets_of(table, known))
         times = question(parts).answers(known, 1)
         at = 0
-        out = {"key": [], "n": [], "members": [], "signatures": [], "rarity": []}
+        out = {"key": [], "n": [], "members": [], "signatures": []}
         for keys, members, bounds, (owner, cut, number, value) in parts:
             own = times[at : at + len(value)]
             at += len(value)
@@ -154,16 +167,52 @@ def _candidates(docs: DataFrame, shingle: int, similarity: int) -> tuple[DataFra
                 out["n"].append(int(bounds[i + 1] - bounds[i]))
                 out["members"].append(members[bounds[i] : bounds[i + 1]].view(np.int64))
                 out["signatures"].append(value[a:b][shared[a:b]].view(np.int64))
-                out["rarity"].append(float(np.mean(own[a:b] == 1)))
-        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.float64()]
+        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         return pa.table({k: pa.array(v, t) for (k, v), t in zip(out.items(), types, strict=True)})
 
     asked = by_block.cogroup(chosen.groupBy(BLOCK)).applyInArrow(ask, ASKED)
     known = chosen.unionByName(answered(asked, 1, frequency, np.uint32))
-    schema = "key long, n long, members array<long>, signatures array<long>, rarity double"
+    schema = "key long, n long, members array<long>, signatures array<long>"
     return described, by_block.cogroup(known.groupBy(BLOCK)).applyInArrow(choose, schema).checkpoint()
 
 
+def _promising(sets: DataFrame, similarity: int) -> DataFrame:
+    """The sets with `common`, the number of their members that another set holds too, where a link is possible.
+
+    No intersection is larger than `common`, which settles most sets that
+    share a passage, or a family of copies, without being similar enough.
+    """
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    volume = sets.agg(F.sum("n")).first()[0] or 0
+    n_blocks, n_buckets = max(parts, 8 * volume // BLOCK_BYTES), max(LEAST_BUCKETS, 8 * volume // BUCKET_BYTES)
+    by_block = sets.withColumn(BLOCK, F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("long")).groupBy(BLOCK)
+
+    def question(table: pa.Table) -> Question:
+        members = pa.concat_arrays([c.flatten() for c in table["members"].chunks] or [pa.array([], pa.int64())])
+        return Question(members.to_numpy(zero_copy_only=False).view(np.uint64)[:, None], n_buckets, halved=True)
+
+    def ask(table: pa.Table) -> pa.Table:
+        return question(table.sort_by("key")).rows(table[BLOCK][0].as_py(), 1)
+
+    def count(table: pa.Table, answers: pa.Table) -> pa.Table:
+        table = table.sort_by("key")
+        shared = np.concatenate([[0], np.cumsum(question(table).answers(answers, 1))])
+        ends = np.cumsum(table["n"].to_numpy())
+        common = pa.array(shared[ends] - shared[ends - table["n"].to_numpy()], pa.int64())
+        table = table.drop_columns([BLOCK]).append_column("common", common)
+        return table.filter(pa.compute.greater_equal(pa.compute.multiply(common, 100), pa.compute.multiply(table["n"], similarity)))
+
+    answers = answered(by_block.applyInArrow(ask, ASKED), 1, seen_twice, np.uint32)
+    schema = "key long, n long, members array<long>, signatures array<long>, common long"
+    return by_block.cogroup(answers.groupBy(BLOCK)).applyInArrow(count, schema).checkpoint()
+
+
+def _possible(n: str, common: str, other_n: str, other_common: str, similarity: int) -> Column:
+    """Whether two sets can be similar enough, by their sizes and common members."""
+    most = F.least(common, other_common)
+    return 100 * most >= similarity * (F.col(n) + F.col(other_n) - most)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     of = lambda x: sets.select(F.col("key").alias(x), F.col("n").alias(f"_n{x}"), F.col("members").alias(f"_m{x}"))
@@ -199,20 +248,21 @@ def components(links: DataFrame, start: DataFrame | None = None) -> DataFrame:
 
 def _groups(sets: DataFrame, similarity: int) -> DataFrame:
     """(key, component) of all sets that are linked with another one."""
-    held = sets.select("key", "n", "rarity", F.explode("signatures").alias("signature"))
+    rarity = (1 - F.col("common") / F.col("n")).alias("rarity")
+    held = sets.select("key", "n", "common", rarity, F.explode("signatures").alias("signature"))
     spark = sets.sparkSession
     known = spark.createDataFrame([], "key long, component long")
     tested = None
     for _ in range(HUB_ROUNDS):
-        # In a family of copies, the original has the fewest rare segments; nearly all copies are linked with it.
+        # In a family of copies, the original has the fewest members of its own; nearly all copies are linked with it.
         now = held.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
-        best = now.groupBy("signature", "component").agg(F.min(F.struct("rarity", "key", "n")).alias("hub"))
+        best = now.groupBy("signature", "component").agg(F.min(F.struct("rarity", "key", "n", "common")).alias("hub"))
         two = best.groupBy("signature").agg(
             F.min(F.struct("hub", "component")).alias("one"), F.max("component").alias("_most"), F.min("component").alias("_least")
         )
         two = two.where("_most <> _least").select("signature", "one")
         near = now.join(two, "signature").where("component <> one.component").where(
-            (100 * F.col("n") >= similarity * F.col("one.hub.n")) & (100 * F.col("one.hub.n") >= similarity * F.col("n"))
+            _possible("n", "common", "one.hub.n", "one.hub.common", similarity)
         )
         pairs = near.groupBy(F.col("key").alias("a")).agg(F.min("one.hub").alias("_hub")).select("a", F.col("_hub.key").alias("b"))
         pairs = pairs.checkpoint()
@@ -221,12 +271,12 @@ def _groups(sets: DataFrame, similarity: int) -> DataFrame:
     # What is left: pairs under one signature that no chain of links connects yet.
     now = held.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
     open_ = now.groupBy("signature").agg(F.max("component").alias("_most"), F.min("component").alias("_least")).where("_most <> _least")
-    left = now.join(open_.select("signature"), "signature").select("signature", "key", "n", "component")
-    other = left.toDF("signature", "_key", "_n", "_component")
+    left = now.join(open_.select("signature"), "signature").select("signature", "key", "n", "common", "component")
+    other = left.toDF("signature", "_key", "_n", "_common", "_component")
     pairs = (
         left.join(other, "signature")
         .where("key < _key and component <> _component")
-        .where((100 * F.col("n") >= similarity * F.col("_n")) & (100 * F.col("_n") >= similarity * F.col("n")))
+        .where(_possible("n", "common", "_n", "_common", similarity))
         .select(F.col("key").alias("a"), F.col("_key").alias("b"))
         .distinct()
     )
@@ -238,7 +288,7 @@ def _grouped(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
     """doc_id, row key, n_shingles and component_id of every row."""
     shared_dir(docs.sparkSession)
     described, sets = _candidates(docs, shingle, similarity)
-    groups = _groups(sets, similarity)
+    groups = _groups(_promising(sets, similarity), similarity)
     # Equal sets have one key in the groups; it stands for all of their documents.
     filled = described.where("n_shingles > 0")
     same = filled.groupBy("_set", "n_shingles").agg(F.min(KEY).alias("key"), F.min("doc_id").alias("_id"), F.count("*").alias("_copies"))

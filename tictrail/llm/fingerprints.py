@@ -100,24 +100,29 @@ def compare_with_edit(docs: DataFrame) -> DataFrame:
     count as empty.  Among rows that share a doc_id, the least text is the next
     document; rows without doc_id follow nothing and have an empty next text.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("doc_id")
+    # One key that is never null, and one set of columns, let both uses of the texts read one shuffle.
+    place = lambda i: F.coalesce(F.concat(F.lit("="), F.col(i).cast("string")), F.lit(""))
+    texts = docs.select(place("doc_id").alias("_at"), F.coalesce("text", F.lit("")).alias("text")).repartition("_at")
     before = docs.groupBy("doc_id").agg(F.max(F.char_length("text")).alias("_size"))
-    before = successors(docs.select("doc_id")).join(before, "doc_id").withColumnRenamed("doc_id", "_before")
-    first = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
-    sent = first.join(before, first["doc_id"] == before["next_id"]).select(
+    before = successors(docs.select("doc_id")).join(before, "doc_id").select(
+        place("doc_id").alias("_before"), place("next_id").alias("_next_at"), "_size"
+    )
+    first = texts.groupBy("_at").agg(F.min("text").alias("text"))
+    sent = first.join(before, first["_at"] == before["_next_at"]).select(
         "_before",
         F.substring("text", F.lit(1), F.floor(F.coalesce("_size", F.lit(0)) / 4).cast("int")).alias("_start"),
         fingerprint(F.col("text")).alias("_tree"),
     )
     sent = sent.select("_before", "_start", leaves(F.col("_tree")).alias("_next"), F.col("_tree.root").alias("_root"))
-    both = texts.join(sent, texts["doc_id"] == sent["_before"], "left").withColumn("n_chars", F.char_length("text").cast("long"))
+    both = texts.join(sent, texts["_at"] == sent["_before"], "left").withColumn("n_chars", F.char_length("text").cast("long"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     start = F.substring(F.coalesce("_start", F.lit("")), F.lit(1), quarter)
     edited = both.withColumn("_edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - quarter), start))
     trees = edited.withColumn("_own", fingerprint(F.col("text"))).withColumn("_new", fingerprint(F.col("_edited")))
     flat = trees.withColumn("_a", leaves(F.col("_own"))).withColumn("_b", leaves(F.col("_new")))
+    own_id = F.when(F.col("_at") != "", F.expr("substring(_at, 2)")).cast(docs.schema["doc_id"].dataType)
     return flat.select(
-        "doc_id",
+        own_id.alias("doc_id"),
         "n_chars",
         F.sha2(F.encode("_edited", "UTF-8"), 256).alias("edited_sha256"),
         written(F.col("_own")).alias("fingerprint"),

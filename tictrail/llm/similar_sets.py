@@ -213,12 +213,13 @@ def _possible(n: str, common: str, other_n: str, other_common: str, similarity:
     return 100 * most >= similarity * (F.col(n) + F.col(other_n) - most)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) with the size of their intersection and whether they are similar enough."""
     of = lambda x: sets.select(F.col("key").alias(x), F.col("n").alias(f"_n{x}"), F.col("members").alias(f"_m{x}"))
     both = pairs.join(of("a"), "a").join(of("b"), "b")
     common = F.size(F.array_intersect("_ma", "_mb"))
-    return both.where(100 * common >= similarity * (F.col("_na") + F.col("_nb") - common)).select("a", "b")
+    similar = 100 * common >= similarity * (F.col("_na") + F.col("_nb") - common)
+    return both.select("a", "b", common.cast("long").alias("inside"), similar.alias("similar")).checkpoint()
 
 
 def components(links: DataFrame, start: DataFrame | None = None) -> DataFrame:
@@ -252,7 +253,7 @@ def _groups(sets: DataFrame, similarity: int) -> DataFrame:
     held = sets.select("key", "n", "common", rarity, F.explode("signatures").alias("signature"))
     spark = sets.sparkSession
     known = spark.createDataFrame([], "key long, component long")
-    tested = None
+    tests = []
     for _ in range(HUB_ROUNDS):
         # In a family of copies, the original has the fewest members of its own; nearly all copies are linked with it.
         now = held.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
@@ -265,23 +266,31 @@ def _groups(sets: DataFrame, similarity: int) -> DataFrame:
             _possible("n", "common", "one.hub.n", "one.hub.common", similarity)
         )
         pairs = near.groupBy(F.col("key").alias("a")).agg(F.min("one.hub").alias("_hub")).select("a", F.col("_hub.key").alias("b"))
-        pairs = pairs.checkpoint()
-        tested = pairs if tested is None else tested.union(pairs)
-        known = components(_linked(pairs, sets, similarity), known)
+        tests.append(_compared(pairs, sets, similarity))
+        known = components(tests[-1].where("similar").select("a", "b"), known)
     # What is left: pairs under one signature that no chain of links connects yet.
     now = held.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
     open_ = now.groupBy("signature").agg(F.max("component").alias("_most"), F.min("component").alias("_least")).where("_most <> _least")
-    left = now.join(open_.select("signature"), "signature").select("signature", "key", "n", "common", "component")
-    other = left.toDF("signature", "_key", "_n", "_common", "_component")
-    pairs = (
-        left.join(other, "signature")
-        .where("key < _key and component <> _component")
-        .where(_possible("n", "common", "_n", "_common", similarity))
-        .select(F.col("key").alias("a"), F.col("_key").alias("b"))
-        .distinct()
-    )
-    tested = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return components(_linked(pairs.join(tested, ["a", "b"], "left_anti"), sets, similarity), known)
+    hubs = tests[0].select(F.col("b").alias("key")).distinct().join(sets.select("key", "n"), "key")
+    near = tests[0].select(F.col("a").alias("key"), F.col("b").alias("hub"), "inside")
+    own = hubs.join(near.select("key"), "key", "left_anti").select("key", F.col("key").alias("hub"), F.col("n").alias("inside"))
+    left = now.join(open_.select("signature"), "signature").join(near.union(own), "key", "left")
+    left = left.select("signature", "key", "n", "common", "component", "hub", "inside")
+    other = left.toDF("signature", "_key", "_n", "_common", "_component", "_hub", "_inside")
+    # Two sets compared with one hub share at most what both have of it, and of what both have besides it.
+    beside = F.least("inside", "_inside") + F.least(F.col("common") - F.col("inside"), F.col("_common") - F.col("_inside"))
+    most = F.when(F.col("hub") == F.col("_hub"), F.least(beside, "common", "_common")).otherwise(F.least("common", "_common"))
+    pairs = left.join(
+        other,
+        (left["signature"] == other["signature"])
+        & (F.col("key") < F.col("_key"))
+        & (F.col("component") != F.col("_component"))
+        & (100 * most >= similarity * (F.col("n") + F.col("_n") - most)),
+    ).select(F.col("key").alias("a"), F.col("_key").alias("b"))
+    tested = [t.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) for t in tests]
+    for done in tested:
+        pairs = pairs.distinct().join(done, ["a", "b"], "left_anti")
+    return components(_compared(pairs, sets, similarity).where("similar").select("a", "b"), known)
 
 
 def _grouped(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:

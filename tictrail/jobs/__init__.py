@@ -593,7 +593,6 @@ def stream_telemetry_ingest(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.streaming import ingest
 
     def result(store):
-        flows.publish_dimensions(store, DEFAULT_LOAD_TS)
         return flows.count_row(spark, {n: store.read(n) for n in flows.COUNT_COLUMNS})
 
     return _stream_aggregate(spark, root, "stream_telemetry_ingest", ingest.start_telemetry_ingest, result)

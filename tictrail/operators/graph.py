@@ -166,14 +166,15 @@ def cell_flow_rank(ss: DataFrame) -> DataFrame:
 
 
 HOTSPOT_CELL = 64
-HOTSPOT_MIN_SAMPLES = 10
+HOTSPOT_TIMES_MEAN = 2.0
 
 
-def position_hotspot_clusters(ss: DataFrame, cell: int = HOTSPOT_CELL, min_samples: int = HOTSPOT_MIN_SAMPLES) -> DataFrame:
+def position_hotspot_clusters(ss: DataFrame, cell: int = HOTSPOT_CELL, times_mean: float = HOTSPOT_TIMES_MEAN) -> DataFrame:
     """Dense clusters of raw positions per map, independent of the 250-unit grid.
 
     Positions are binned into fine squares of `cell` units; a square is
-    dense when it holds at least `min_samples` samples, and dense squares
+    dense when it holds at least `times_mean` times the map's mean samples per
+    occupied square, whatever the volume of the feed, and dense squares
     touching by an edge or a corner form one cluster (a grid-accelerated
     density clustering).  Each cluster reports its samples, its
     sample-weighted centre and its bounding box.
@@ -194,7 +195,8 @@ def position_hotspot_clusters(ss: DataFrame, cell: int = HOTSPOT_CELL, min_sampl
         F.min("pos_y").alias("_miny"),
         F.max("pos_y").alias("_maxy"),
     )
-    dense = squares.where(F.col("samples") >= min_samples)
+    mean = squares.groupBy(*MAP_KEY).agg(F.avg("samples").alias("_mean"))
+    dense = squares.join(mean, MAP_KEY).where(F.col("samples") >= times_mean * F.col("_mean")).drop("_mean")
     labelled = dense.select(*MAP_KEY, "x", "y").groupBy(*MAP_KEY).applyInPandas(_touching_regions, _REGION_OUT)
     joined = labelled.join(dense, [*MAP_KEY, "x", "y"])
     return joined.groupBy(*MAP_KEY, "lx", "ly").agg(

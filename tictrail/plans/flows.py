@@ -163,8 +163,16 @@ def withdraw_consent_erasure(store: SnapshotStore, registry_rows: DataFrame) ->
         raise deletes.DeleteRefused(f"erasure refused: {blocked}")
     final = deletes.apply_delete(after_games, user_plan)
     changed = {n: final.table(n) for n in ["users", "players", "games", "participants", "samples", "answers", "responses"]}
-    changed["erased_users"] = users.select("user_name", F.current_timestamp().cast("timestamp_ntz").alias("erased_at"))
-    store.publish(changed)
+    published = store.tables()
+    if "survey_summary" in published:
+        changed["survey_summary"] = store.read("survey_summary").join(players, "player_id", "left_anti")
+    if "rejected_scores" in published:
+        changed["rejected_scores"] = store.read("rejected_scores").join(withdrawn, "user_name", "left_anti")
+    erased = users.select("user_name", F.current_timestamp().cast("timestamp_ntz").alias("erased_at"))
+    if "erased_users" in published:
+        erased = erased.join(store.read("erased_users"), "user_name", "left_anti")
+    # The audit table only grows, so a second run keeps the names of the first.
+    store.publish(changed, appends={"erased_users": erased})
     return table_counts(store)
 
 
@@ -198,43 +206,53 @@ def write_cell_layout(samples: DataFrame, out_dir: str, size: int = 250) -> Data
     return samples.sparkSession.read.parquet(f"{out_dir}/by_cell").select(*columns)
 
 
-KEYS_TABLE = "session_cell_keys"
+#: Dimension tables and their ids.
+DIMENSIONS = {
+    "users": "user_id",
+    "players": "player_id",
+    "maps": "map_id",
+    "sectors": "sector_id",
+    "games": "game_id",
+    "participants": "participant_id",
+}
 
 
 def merge_batch(store: SnapshotStore, batch_feed: DataFrame, batch_id: str, load_ts: datetime = DEFAULT_LOAD_TS) -> bool:
     """Merges one batch of clean rows into the model without a rebuild; returns False if already merged.
 
-    The dimension keys (distinct player, episode, map and source cell) not
-    stored yet are appended, and so are the batch's samples; every
-    dimension table is a projection of those keys with stable ids, so
-    existing rows and ids never change.  The batch id is committed in the
-    same snapshot, so merging it again adds nothing.
+    Appends the batch's samples and the dimension rows whose ids the model
+    does not hold yet, in one commit; ids are stable, so stored rows never
+    change and no sample is without its parents.  The batch id is committed
+    with them, so merging it again adds nothing.
     """
+    store.refresh()
     if batch_id in store.batches():
         return False
     st = normalize.staging(batch_feed)
-    keys = normalize.cell_keys(st)
-    if KEYS_TABLE in store.tables():
-        keys = keys.join(store.read(KEYS_TABLE), [*schemas.SESSION_KEY, "source_cell"], "left_anti")
-    store.publish({}, appends={KEYS_TABLE: keys, "samples": normalize.derive_samples(st, load_ts)}, batch=batch_id)
+    keys = normalize.cell_keys(st).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        users = normalize.derive_users(keys, load_ts)
+        derived = {
+            "users": users,
+            "players": normalize.derive_players(users),
+            "maps": normalize.derive_maps(keys),
+            "sectors": normalize.derive_sectors(keys),
+            "games": normalize.derive_games(keys, load_ts),
+            "participants": normalize.derive_participants(keys, load_ts),
+        }
+        appends, published = {}, store.tables()
+        for name, key in DIMENSIONS.items():
+            rows = normalize.stored(name, derived[name])
+            if name in published:
+                rows = rows.join(store.read(name).select(key), key, "left_anti").select(*rows.columns)
+            appends[name] = rows
+        appends["samples"] = normalize.stored("samples", normalize.derive_samples(st, load_ts))
+        store.publish({}, appends=appends, batch=batch_id)
+    finally:
+        keys.unpersist()
     return True
 
 
-def publish_dimensions(store: SnapshotStore, load_ts: datetime = DEFAULT_LOAD_TS) -> None:
-    """Publishes the six dimension tables derived from the merged keys."""
-    keys = store.read(KEYS_TABLE)
-    users = normalize.derive_users(keys, load_ts)
-    dims = {
-        "users": users,
-        "players": normalize.derive_players(users),
-        "maps": normalize.derive_maps(keys),
-        "sectors": normalize.derive_sectors(keys),
-        "games": normalize.derive_games(keys, load_ts),
-        "participants": normalize.derive_participants(keys, load_ts),
-    }
-    store.publish({n: normalize.stored(n, df) for n, df in dims.items()})
-
-
 def incremental_load(store: SnapshotStore, raw: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Merges the raw feed day by day of arrival, in date order; returns the count row.
 
@@ -249,5 +267,4 @@ def incremental_load(store: SnapshotStore, raw: DataFrame, load_ts: datetime = D
             merge_batch(store, batch, f"day={day.isoformat()}", load_ts)
     finally:
         valid.unpersist()
-    publish_dimensions(store, load_ts)
     return count_row(store.spark, {n: store.read(n) for n in COUNT_COLUMNS})

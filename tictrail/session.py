@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = configured or tempfile.mkdtemp(prefix="tictrail-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

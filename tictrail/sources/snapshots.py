@@ -33,9 +33,6 @@ _MARKER = StructType(
 
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
-# The snapshot this process published last, per root: a writer never has to
-# list the markers again to learn what it just committed.
-_LATEST: dict[str, tuple[str, dict[str, str], list[str]]] = {}
 
 
 def _lock_for(root: str) -> threading.Lock:
@@ -47,7 +44,8 @@ class SnapshotStore:
     """Sets of tables published together under `root`.
 
     Publishing is serialized within a process (streaming queries may share
-    a store); one process at a time should write a store.
+    a store); processes take turns, and each publish starts from the newest
+    committed snapshot.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -60,8 +58,6 @@ class SnapshotStore:
         self._resolved = None
 
     def _resolve(self) -> tuple[str, dict[str, str], list[str]] | None:
-        if self._resolved is None and self.root in _LATEST:
-            self._resolved = _LATEST[self.root]
         if self._resolved is None:
             row = self._newest_marker()
             if row is None:
@@ -70,10 +66,10 @@ class SnapshotStore:
         return self._resolved
 
     def _newest_marker(self):
-        try:
-            markers = self.spark.read.schema(_MARKER).parquet(f"{self.root}/_published")
-        except Exception:  # nothing published yet
-            return None
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_published")
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return None  # nothing published yet; any other failure to read ends the job
+        markers = self.spark.read.schema(_MARKER).parquet(f"{self.root}/_published")
         return markers.orderBy(F.col("sequence").desc(), F.col("snapshot").desc()).first()
 
     def current(self) -> str | None:
@@ -152,5 +148,4 @@ class SnapshotStore:
         marker = self.spark.createDataFrame([(snap, now, sequence, locations, batches)], _MARKER)
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
         self._resolved = (snap, dict(locations), batches)
-        _LATEST[self.root] = self._resolved
         return snap

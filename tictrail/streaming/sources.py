@@ -9,15 +9,16 @@ from tictrail import schemas
 
 
 def table_stream(
-    spark: SparkSession, folder: str, table: str, glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, table: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """New files of input `table` in `folder` (those matching `glob`), read with the table's schema."""
-    return (
-        spark.readStream.schema(schemas.INPUTS[table])
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    """New files of input `table` in `folder` (those matching `glob`), read with the table's schema.
+
+    A micro-batch takes all new files unless `max_files_per_trigger` is given.
+    """
+    reader = spark.readStream.schema(schemas.INPUTS[table]).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def run_until_caught_up(*queries: StreamingQuery) -> None:

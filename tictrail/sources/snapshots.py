@@ -14,6 +14,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,18 +133,19 @@ class SnapshotStore:
         now = datetime.now()
         snap = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         locations = {k: v for k, v in previous.items() if k not in drop}
+        writes = []
         for name, df in tables.items():
-            out = df
             order = (sort_within or {}).get(name)
-            if order:
-                out = out.sortWithinPartitions(*order)
             where = f"{self.root}/snapshots/{snap}/{name}"
-            out.write.mode("errorifexists").parquet(where)
+            writes.append(((df.sortWithinPartitions(*order) if order else df).write, where))
             locations[name] = where
         for name, df in appends.items():
             where = f"{self.root}/snapshots/{snap}/{name}"
-            df.write.mode("errorifexists").partitionBy(*partition_by.get(name, [])).parquet(where)
+            writes.append((df.write.partitionBy(*partition_by.get(name, [])), where))
             locations[name] = f"{locations[name]},{where}" if name in locations else where
+        # Small tables wait on scheduling, not on work, so they are written side by side.
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(lambda w: w[0].mode("errorifexists").parquet(w[1]), writes))
         sequence = int(now.timestamp() * 1_000_000)
         marker = self.spark.createDataFrame([(snap, now, sequence, locations, batches)], _MARKER)
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")

@@ -22,7 +22,7 @@ def test_failed_publish_leaves_previous_snapshot(spark, tmp_path):
 
 def test_appends_and_batches(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "s"))
-    store.publish({}, appends={"t": spark.range(2)}, batch="one")
-    store.publish({}, appends={"t": spark.range(3)}, batch="two")
+    store.publish({}, appends={"t": spark.range(2)}, batches=["one"])
+    store.publish({}, appends={"t": spark.range(3)}, batches=["two"])
     fresh = SnapshotStore(spark, str(tmp_path / "s"))
     assert fresh.read("t").count() == 5 and fresh.batches() == ["one", "two"]

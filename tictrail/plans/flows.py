@@ -218,17 +218,23 @@ DIMENSIONS = {
 
 
 def merge_batch(store: SnapshotStore, batch_feed: DataFrame, batch_id: str, load_ts: datetime = DEFAULT_LOAD_TS) -> bool:
-    """Merges one batch of clean rows into the model without a rebuild; returns False if already merged.
-
-    Appends the batch's samples and the dimension rows whose ids the model
-    does not hold yet, in one commit; ids are stable, so stored rows never
-    change and no sample is without its parents.  The batch id is committed
-    with them, so merging it again adds nothing.
-    """
+    """Merges one batch of clean rows into the model without a rebuild; returns False if already merged."""
     store.refresh()
     if batch_id in store.batches():
         return False
-    st = normalize.staging(batch_feed)
+    append_rows(store, batch_feed, [batch_id], load_ts)
+    return True
+
+
+def append_rows(store: SnapshotStore, feed: DataFrame, batch_ids: list[str], load_ts: datetime = DEFAULT_LOAD_TS) -> None:
+    """Adds the clean rows of batches that the model does not hold yet.
+
+    Appends their samples and the dimension rows whose ids the model does not
+    hold yet, in one commit; ids are stable, so stored rows never change and
+    no sample is without its parents.  The batch ids are committed with them,
+    so a rerun can tell that they are merged.
+    """
+    st = normalize.staging(feed)
     keys = normalize.cell_keys(st).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         users = normalize.derive_users(keys, load_ts)
@@ -247,24 +253,26 @@ def merge_batch(store: SnapshotStore, batch_feed: DataFrame, batch_id: str, load
                 rows = rows.join(store.read(name).select(key), key, "left_anti").select(*rows.columns)
             appends[name] = rows
         appends["samples"] = normalize.stored("samples", normalize.derive_samples(st, load_ts))
-        store.publish({}, appends=appends, batch=batch_id)
+        store.publish({}, appends=appends, batches=batch_ids)
     finally:
         keys.unpersist()
-    return True
 
 
 def incremental_load(store: SnapshotStore, raw: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Merges the raw feed day by day of arrival, in date order; returns the count row.
+    """Merges the days of arrival that the model does not hold yet; returns the count row.
 
-    An exact repeat carries the same arrival time as its original, so
-    removing repeats within a day removes them across days too.
+    Each day is a batch of its own; days that wait together are merged in one
+    pass and one commit, so a backlog costs no more jobs than a single day.
+    An exact repeat carries the same arrival time as its original, so it is
+    in the same day and never outlasts the merge of that day.
     """
-    valid = cleaning.valid_rows(raw).withColumn("_day", F.to_date("received_at")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        days = [r["_day"] for r in valid.select("_day").distinct().orderBy("_day").collect()]
-        for day in days:
-            batch = cleaning.clean_feed(valid.where(F.col("_day") == F.lit(day)).drop("_day"))
-            merge_batch(store, batch, f"day={day.isoformat()}", load_ts)
-    finally:
-        valid.unpersist()
+    store.refresh()
+    merged = {b.removeprefix("day=") for b in store.batches() if b.startswith("day=")}
+    valid = cleaning.valid_rows(raw)
+    day = F.to_date("received_at")
+    days = [r["day"] for r in valid.select(day.alias("day")).distinct().orderBy("day").collect()]
+    new = [d for d in days if d.isoformat() not in merged]
+    if new or not store.tables():
+        feed = cleaning.clean_feed(valid.where(day.isin(new)))
+        append_rows(store, feed, [f"day={d.isoformat()}" for d in new], load_ts)
     return count_row(store.spark, {n: store.read(n) for n in COUNT_COLUMNS})

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -112,7 +112,7 @@ class SnapshotStore:
         keep: bool = True,
         drop: tuple[str, ...] = (),
         appends: Mapping[str, DataFrame] | None = None,
-        batch: str | None = None,
+        batches: Sequence[str] = (),
         partition_by: Mapping[str, list[str]] | None = None,
     ) -> str:
         """Writes `tables` (replacing) and `appends` (adding rows), then commits them with the current
@@ -121,15 +121,15 @@ class SnapshotStore:
         With keep=False only the given tables form the new set; names in
         `drop` leave the set.  Appended rows go to a new folder that the
         table's location list gains, so earlier rows are never rewritten.
-        A `batch` id is recorded with the snapshot, in the same commit.
+        The ids in `batches` are recorded with the snapshot, in the same commit.
         """
         with _lock_for(self.root):
             self.refresh()
-            return self._publish_locked(tables, sort_within, keep, drop, appends or {}, batch, partition_by or {})
+            return self._publish_locked(tables, sort_within, keep, drop, appends or {}, batches, partition_by or {})
 
-    def _publish_locked(self, tables, sort_within, keep, drop, appends, batch, partition_by) -> str:
+    def _publish_locked(self, tables, sort_within, keep, drop, appends, new_batches, partition_by) -> str:
         previous = self.locations() if keep else {}
-        batches = self.batches() + ([batch] if batch else [])
+        batches = [*self.batches(), *new_batches]
         now = datetime.now()
         snap = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         locations = {k: v for k, v in previous.items() if k not in drop}

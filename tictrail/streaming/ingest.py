@@ -55,7 +55,7 @@ def start_survey_upsert(
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.publish({"stream_scores": batch}, batch=f"scores-{batch_id}")
+        store.publish({"stream_scores": batch}, batches=[f"scores-{batch_id}"])
 
     kept = (
         best.writeStream.outputMode("complete")

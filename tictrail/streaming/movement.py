@@ -89,7 +89,7 @@ def merge_rows(store: SnapshotStore, batch: DataFrame, batch_id: str, chunk_tics
         chunks = fresh
         if CHUNKS in have:
             chunks = store.read(CHUNKS).join(touched, [*SESSION_KEY, CHUNK], "left_anti").unionByName(fresh)
-        store.publish({CHUNKS: chunks}, appends={ROWS: rows.repartition(BUCKET)}, partition_by={ROWS: [BUCKET]}, batch=batch_id)
+        store.publish({CHUNKS: chunks}, appends={ROWS: rows.repartition(BUCKET)}, partition_by={ROWS: [BUCKET]}, batches=[batch_id])
     finally:
         rows.unpersist()
 

@@ -12,10 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tictrail.llm.hashing import slices
+
 #: Share of an item's bytes that may differ, and the shortest item that is searched for.
 ERROR_RATE, MIN_BYTES = 0.08, 32
 #: Bytes of benchmark text that one pass over the documents looks for.
 PART_BYTES = 8 << 20
+#: Bytes of documents that are searched at a time; a longer text is searched alone.
+SLICE_BYTES = 1 << 20
 #: Length of the substrings whose absence rules out a match before it is measured.
 GRAM = 4
 
@@ -101,7 +105,14 @@ class Searcher:
         self.pieces.make_automaton()
 
     def matches(self, column: pa.Array) -> dict[tuple[int, int], int]:
-        """{(row, item): distance} of all items found."""
+        """{(row, item): distance} of all items found, a few texts at a time so that memory stays bounded."""
+        found: dict[tuple[int, int], int] = {}
+        sizes = pc.binary_length(column.fill_null("")).to_numpy(zero_copy_only=False)
+        for a, b in slices(sizes, SLICE_BYTES):
+            found |= {(a + row, n): d for (row, n), d in self._matches(column.slice(a, b - a)).items()}
+        return found
+
+    def _matches(self, column: pa.Array) -> dict[tuple[int, int], int]:
         joined, bounds = plain(column)
         found: dict[tuple[int, int], int] = {}
         tried = set()

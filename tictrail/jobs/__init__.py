@@ -158,9 +158,13 @@ def survey_model(spark: SparkSession, root: str) -> model_mod.Model:
 
 
 def register_instrument(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the questionnaires and their questions; returns the stored catalog."""
     from tictrail.operators import survey
+    from tictrail.plans import flows
 
-    return survey.catalog(registered_model(spark, root))
+    store = _store(spark, "register_instrument")
+    flows.register_instruments(store, read_input(spark, root, "survey_instruments"), read_input(spark, root, "survey_questions"))
+    return survey.catalog(model_mod.from_store(store))
 
 
 def enroll_users(spark: SparkSession, root: str) -> DataFrame:
@@ -315,6 +319,20 @@ def enrich_users_from_registry(spark: SparkSession, root: str) -> DataFrame:
     return enriched.select("user_name", "account_id", "gender", "experience", "created_at", "consent_given")
 
 
+def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """New users from the registry and from the telemetry, each completed with the model's defaults."""
+    from tictrail.operators import defaults
+
+    columns = ["user_name", "gender", "experience", "created_at", "consent_given"]
+    tags = raw_telemetry(spark, root).select(F.col("player_name").alias("user_name")).where("user_name is not null").distinct()
+    sources = {"registry": read_input(spark, root, "user_registry").select(*columns), "telemetry": tags}
+    registry, telemetry = (
+        defaults.apply_defaults("users", rows, DEFAULT_LOAD_TS).select(F.lit(name).alias("source"), *columns)
+        for name, rows in sources.items()
+    )
+    return registry.unionByName(telemetry)
+
+
 def validate_user_registry(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.operators import registry
 

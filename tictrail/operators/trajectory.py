@@ -7,6 +7,8 @@ the sum of its steps, so a one-sample session has no path (never 0).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from tictrail.schemas import SESSION_KEY
 STEP_ORDER = ["tic", "pos_x", "pos_y"]
 
 
-def steps(ss: DataFrame) -> DataFrame:
+def steps(ss: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """Session samples with prev_tic, prev_pos_x, prev_pos_y, has_prev and step (null on a session's first sample)."""
-    d = with_previous(ss, STEP_ORDER, ["tic", "pos_x", "pos_y"])
+    d = with_previous(ss, STEP_ORDER, ["tic", "pos_x", "pos_y"], keys)
     dx = F.col("pos_x") - F.col("prev_pos_x")
     dy = F.col("pos_y") - F.col("prev_pos_y")
     return d.withColumn("step", F.when(F.col("has_prev"), F.sqrt(dx * dx + dy * dy)))
@@ -28,11 +30,11 @@ def trajectory_steps(ss: DataFrame) -> DataFrame:
     return steps(ss).select(*SESSION_KEY, "tic", "pos_x", "pos_y", "step")
 
 
-def session_movement(ss: DataFrame) -> DataFrame:
-    """One row per session: samples, first_tic, last_tic, tics (span) and distance (null for one sample)."""
+def session_movement(ss: DataFrame, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
+    """One row per session (or other `keys`): samples, first_tic, last_tic, tics (span) and distance (null for one sample)."""
     return (
-        steps(ss)
-        .groupBy(*SESSION_KEY)
+        steps(ss, keys)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("samples"),
             F.min("tic").alias("first_tic"),

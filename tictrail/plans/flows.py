@@ -79,6 +79,12 @@ def load_from_raw(store: SnapshotStore, raw: DataFrame, load_ts: datetime = DEFA
     return load_telemetry_model(store, cleaning.clean_feed(raw), load_ts, key_rows=cleaning.valid_rows(raw))
 
 
+def register_instruments(store: SnapshotStore, instruments: DataFrame, questions: DataFrame) -> None:
+    """Stores the questionnaires whose names are not registered yet, with their questions."""
+    registered = survey.register_instruments(model_mod.from_store(store), instruments, questions)
+    store.publish({"instruments": registered.instruments, "questions": registered.questions})
+
+
 def ingest_survey(
     store: SnapshotStore,
     instruments: DataFrame,

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tictrail.llm import repeats
 from tictrail.llm.repeated_bytes import remove_repeated_bytes
 from tictrail.llm.repeated_words import remove_repeated_words
 
@@ -68,6 +69,13 @@ def test_words_match_a_count_of_every_window(spark, rows):
         )
 
 
+def test_crowded_samples_give_the_same(spark, rows, monkeypatch):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    by_index = sorted(map(str, remove_repeated_bytes(docs, 40, 8).collect()))
+    monkeypatch.setattr(repeats, "MOST_PASSAGES", 2)
+    assert sorted(map(str, remove_repeated_bytes(docs, 40, 8).collect())) == by_index
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_bytes(none).count() == remove_repeated_words(none).count() == 0

@@ -91,7 +91,7 @@ class Question:
 
     def rows(self, block: int, step: int) -> pa.Table:
         cuts = np.flatnonzero(np.diff(self.bucket, prepend=-1))
-        ends = np.append(cuts[1:], len(self.bucket))
+        ends = np.append(cuts[1:], len(self.bucket))[: len(cuts)]
         data = [
             self.unique[a:b].tobytes(order="F") + self.twice[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)
         ]
@@ -114,28 +114,29 @@ class Question:
         return by_unique[self.where]
 
 
+def answer_rows(table: pa.Table, width: int, answer: Callable[[np.ndarray, np.ndarray], np.ndarray], kind=np.uint64) -> pa.Table:
+    """The questions of all blocks to one bucket, their values replaced by one byte each."""
+    table = table.sort_by("_block")
+    parts = [np.frombuffer(x, np.uint8) for x in table["_data"].to_pylist()]
+    size = np.dtype(kind).itemsize * width
+    sizes = [len(x) // (size + 1) for x in parts]
+    values = np.concatenate([x[: size * n].view(kind).reshape(width, n).T for x, n in zip(parts, sizes, strict=True)])
+    twice = np.concatenate([x[size * n :] for x, n in zip(parts, sizes, strict=True)])
+    return with_data(table, np.split(answer(values, twice), np.cumsum(sizes)[:-1]))
+
+
+def with_data(table: pa.Table, data: list[np.ndarray]) -> pa.Table:
+    column = pa.array([x.tobytes() for x in data], pa.binary())
+    return table.set_column(table.schema.get_field_index("_data"), "_data", column)
+
+
 def answered(asked: DataFrame, width: int, answer: Callable[[np.ndarray, np.ndarray], np.ndarray], kind=np.uint64) -> DataFrame:
     """One row per question, its values replaced by one byte each.
 
     `answer(values, twice)` sees every distinct value of each block in one
     bucket, `twice` telling that the block holds it more than once.
     """
-
-    def own(table: pa.Table) -> pa.Table:
-        table = table.sort_by("_block")
-        parts = [np.frombuffer(x, np.uint8) for x in table["_data"].to_pylist()]
-        size = np.dtype(kind).itemsize * width
-        sizes = [len(x) // (size + 1) for x in parts]
-        values = np.concatenate(
-            [x[: size * n].view(kind).reshape(width, n).T for x, n in zip(parts, sizes, strict=True)]
-        )
-        twice = np.concatenate([x[size * n :] for x, n in zip(parts, sizes, strict=True)])
-        got = np.split(answer(values, twice), np.cumsum(sizes)[:-1])
-        return table.set_column(
-            table.schema.get_field_index("_data"), "_data", pa.array([x.tobytes() for x in got], pa.binary())
-        )
-
-    return asked.groupBy("_bucket").applyInArrow(own, ASKED)
+    return asked.groupBy("_bucket").applyInArrow(lambda table: answer_rows(table, width, answer, kind), ASKED)
 
 
 def seen_twice(values: np.ndarray, twice: np.ndarray) -> np.ndarray:

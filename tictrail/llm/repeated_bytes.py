@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tictrail.llm import pieces
 from tictrail.llm.hashing import byte_values
 from tictrail.llm.repeats import covered
+from tictrail.llm.suffix_array import repeated_windows
 
 #: Length of the shared strings that count as repeats, and of the samples that bring them together.
 MIN_BYTES, SAMPLE_BYTES = 200, 64
@@ -23,10 +24,13 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, sample_by
     a character).  Repeats are judged on the input, may overlap and may lie in
     one document.  A null text counts as empty; rows with equal or null
     doc_id are documents of their own.  Other columns are ignored.
+
+    Passages that share a sample but are not equal meet in a suffix array,
+    whose tree of common prefixes gives the maximal repeats among them.
     """
 
     def symbols(raw: np.ndarray, bounds: np.ndarray):
-        return byte_values(raw), bounds
+        return raw, byte_values(raw), bounds
 
     def finish(table: pa.Table, raw: np.ndarray, bounds: np.ndarray, mask: np.ndarray) -> pa.Table:
         left = np.concatenate([[0], np.cumsum(np.diff(bounds) - pieces.per_text(mask, bounds))])
@@ -41,7 +45,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, sample_by
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, "
     schema += "removed array<struct<start: long, end: long>>, kept binary"
-    return covered(docs, ["doc_id", "text"], min_bytes, sample_bytes, symbols, finish, schema)
+    return covered(docs, ["doc_id", "text"], min_bytes, sample_bytes, symbols, np.uint8, repeated_windows, finish, schema)
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

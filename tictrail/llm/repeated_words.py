@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tictrail.llm import pieces
+from tictrail.llm.fm_index import repeated_windows
 from tictrail.llm.hashing import word_hashes, words
 from tictrail.llm.repeats import covered
 
@@ -36,12 +37,16 @@ def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, sample_wo
     are judged on the input, may overlap and may lie in one document.  A null
     text has no words; rows with equal or null doc_id are documents of their
     own.  Other columns are ignored.
+
+    Passages that share a sample but are not equal meet in a compressed
+    full-text index, and backward search tells how much of them it holds twice.
     """
 
     def symbols(raw: np.ndarray, bounds: np.ndarray):
         data, bounds = apart(raw, bounds)
         start, end = words(data)
-        return word_hashes(data, start, end), bounds_in_words(start, bounds)
+        hashes = word_hashes(data, start, end)
+        return hashes, hashes, bounds_in_words(start, bounds)
 
     def finish(table: pa.Table, raw: np.ndarray, bounds: np.ndarray, mask: np.ndarray) -> pa.Table:
         data, bounds = apart(raw, bounds)
@@ -65,7 +70,7 @@ def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, sample_wo
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, "
     schema += "removed array<struct<start: long, end: long>>, kept string"
-    out = covered(docs, ["doc_id", "text"], min_words, sample_words, symbols, finish, schema)
+    out = covered(docs, ["doc_id", "text"], min_words, sample_words, symbols, np.uint64, repeated_windows, finish, schema)
     return out.withColumn("kept", F.rtrim("kept"))
 
 

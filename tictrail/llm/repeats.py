@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from tictrail.llm.blocks import ASKED, BLOCK, SLICE_BYTES, Question, answer_rows, answered, in_blocks, seen_twice, texts, with_data
 from tictrail.llm.hashing import RunHashes, runs, slices
+from tictrail.session import shared_dir
 
 #: What is known of a stretch: whether all of it repeats, and whether its windows are to be looked up.
 WHOLE, INDEXED, CROWDED = 1, 2, 4
@@ -227,7 +228,9 @@ def covered(
             masks.append(np.cumsum(opened - closed)[:-1] > 0)
         return finish(table, raw, bounds, np.concatenate([*masks, np.zeros(0, bool)]))
 
-    answers = answered(by_block.applyInArrow(ask, ASKED), 2, _judge)
+    shared_dir(docs.sparkSession)
+    # Both later passes read these answers.
+    answers = answered(by_block.applyInArrow(ask, ASKED), 2, _judge).checkpoint()
     again = by_block.cogroup(answers.groupBy(BLOCK)).applyInArrow(ask_again, ASKED)
     found = again.groupBy("_bucket", "_step").applyInArrow(own, ASKED)
     return by_block.cogroup(answers.unionByName(found).groupBy(BLOCK)).applyInArrow(close, schema)

@@ -183,9 +183,13 @@ def merge_survey_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def survey_ingest(spark: SparkSession, root: str) -> DataFrame:
-    from tictrail.operators import survey
+    """Loads the game model, then stores catalog, sheets, scores and rejected rows; returns counts per instrument."""
+    from tictrail.plans import flows
 
-    return survey.sheets_per_instrument(survey_model(spark, root))
+    store = _store(spark, "survey_ingest")
+    flows.load_from_raw(store, raw_telemetry(spark, root), DEFAULT_LOAD_TS).collect()
+    catalog = [read_input(spark, root, n) for n in ("survey_instruments", "survey_questions")]
+    return flows.ingest_survey(store, *catalog, read_input(spark, root, "survey_scores"), MAIN_INSTRUMENT, DEFAULT_LOAD_TS)
 
 
 def survey_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -676,3 +680,18 @@ def position_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.operators import graph
 
     return graph.position_hotspot_clusters(_ss(spark, root))
+
+
+# Cooperation ---------------------------------------------------------------------------
+
+
+def team_cohesion(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import cooperation
+
+    return cooperation.team_cohesion(read_input(spark, root, "match_telemetry"))
+
+
+def time_together(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import cooperation
+
+    return cooperation.time_together(read_input(spark, root, "match_telemetry"))

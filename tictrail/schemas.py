@@ -100,7 +100,19 @@ SURVEY_SCORES = _schema(
     ("submitted_at", TimestampNTZType()),
 )
 
+MATCH_TELEMETRY = _schema(
+    ("match_id", LongType()),
+    ("player_name", StringType()),
+    ("episode", IntegerType()),
+    ("map_code", StringType()),
+    ("tic", IntegerType()),
+    ("pos_x", DoubleType()),
+    ("pos_y", DoubleType()),
+    ("health", IntegerType()),
+)
+
 INPUTS = {
+    "match_telemetry": MATCH_TELEMETRY,
     "telemetry_raw": TELEMETRY_RAW,
     "user_registry": USER_REGISTRY,
     "survey_instruments": SURVEY_INSTRUMENTS,

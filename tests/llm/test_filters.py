@@ -53,6 +53,15 @@ def test_boilerplate_lines(spark):
     assert drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_copies_of_one_line_keep_their_text(spark):
+    r = random.Random(13)
+    line, edited = sentence(r, 7), sentence(r, 16).split()
+    texts = [line] * 12 + [f"{line}\n"] * 6 + [" ".join([*edited[:15], sentence(r, 1) + str(i)]) for i in range(12)]
+    texts += [" ".join([*edited[:14], sentence(r, 2)]) for _ in range(12)]
+    docs = spark.createDataFrame([(i, t, "x", "y", len(t), "z") for i, t in enumerate(texts)], DOCS)
+    assert {x.doc_id: x.text for x in drop_boilerplate(docs).collect()} == dict(enumerate(texts))
+
+
 def test_distance_matches_dynamic_programming():
     r = random.Random(4)
     for _ in range(200):

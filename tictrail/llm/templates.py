@@ -50,23 +50,25 @@ def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS, min_spread: floa
     A template recurs if at least `min_docs` documents hold it and at least
     that many, and the share `min_spread` of them, differ in their other
     lines; so the lines of copied documents stay, as copies are one document
-    here.  All rows and columns are kept; text loses the lines, and n_chars,
+    here.  Documents with a single line show no other lines, so they count for
+    no template.  All rows and columns are kept; text loses the lines, and n_chars,
     if there is one, follows.  Null texts stay null, empty and very short lines
     stay, and rows that are equal in doc_id and text are treated alike.
     """
     key = F.xxhash64("doc_id", "text")
     open_text = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", "(?<![^ \t\r\n])[^ \t\r\n0-9]*+[0-9][^ \t\r\n]*", "0"))
     split = docs.select(key.alias("_key"), F.coalesce(open_text, "text").alias("text")).select("_key", _lines("text").alias("_lines"))
-    hashed = split.withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
+    hashed = split.withColumn("_hashes", F.transform("_lines", lambda line: F.when(line.rlike("[^ \t\r]"), F.xxhash64(line))))
     # Two lines stand for a document: the least by hash, and the next one for that line itself.
-    heads = hashed.withColumn("_heads", F.slice(F.sort_array(F.array_distinct("_hashes")), 1, 2))
+    heads = hashed.withColumn("_heads", F.slice(F.sort_array(F.array_distinct(F.array_compact("_hashes"))), 1, 2))
     each = heads.select("_key", "_heads", F.posexplode(F.arrays_zip("_lines", "_hashes")).alias("_number", "_pair"))
     first, second = F.get("_heads", F.lit(0)), F.get("_heads", F.lit(1))
-    rest = F.coalesce(F.when(first == F.col("_pair._hashes"), second).otherwise(first), "_key")
+    rest = F.when(first == F.col("_pair._hashes"), second).otherwise(first)
     rows = _with_templates(each.select("_key", "_number", rest.alias("_rest"), F.col("_pair._lines").alias("_line")))
     shared_dir(docs.sparkSession)
     frequent = (
-        rows.groupBy("_template", "_rest")
+        rows.where("_rest is not null")
+        .groupBy("_template", "_rest")
         .agg(F.count("*").alias("n"))
         .groupBy("_template")
         .agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))

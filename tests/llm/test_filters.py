@@ -62,6 +62,20 @@ def test_copies_of_one_line_keep_their_text(spark):
     assert {x.doc_id: x.text for x in drop_boilerplate(docs).collect()} == dict(enumerate(texts))
 
 
+def test_copies_are_one_context(spark):
+    r = random.Random(14)
+    line, thrice, words = sentence(r, 6), sentence(r, 5), [sentence(r, 1) for _ in range(60)]
+    own = [[sentence(r, 9) for _ in range(3)] for _ in range(12)]
+    with_lines = lambda ls: "\n".join([ls[0], thrice, line, ls[1], thrice, ls[2], thrice])
+    rows = [(with_lines(ls), "\n".join(ls)) for ls in own] + [(with_lines(own[0]), "\n".join(own[0]))] * 60
+    for i in range(60):
+        near = [*words[:i], sentence(r, 1), *words[i + 1 :]]
+        text = "\n".join(" ".join(near[a : a + 12]) for a in range(0, 60, 12))
+        rows.append((text, text))
+    docs = spark.createDataFrame([(i, t, "x", "y", len(t), "z") for i, (t, _) in enumerate(rows)], DOCS)
+    assert {x.doc_id: x.text for x in drop_boilerplate(docs).collect()} == {i: t for i, (_, t) in enumerate(rows)}
+
+
 def test_distance_matches_dynamic_programming():
     r = random.Random(4)
     for _ in range(200):

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tictrail.llm.similar_sets import similar_documents
 from tictrail.session import shared_dir
 
-#: Documents that a template must occur in, and the share of them that must differ in the rest of their lines.
-MIN_DOCS, MIN_SPREAD = 5, 0.5
+#: Contexts that a template must occur in: documents that are no copies of each other.
+MIN_DOCS = 5
+#: Words of the sequences that copies are told by; short ones tell edited copies of short documents, too.
+COPY_SHINGLE = 2
 #: Tokens of a line that are levels of the tree, and the slots that the others form.
 LEADING, SLOTS = 2, 4
 #: Fewest tokens of a template, and fewest fixed ones when a slot varies.
@@ -37,42 +40,51 @@ def _with_templates(lines: DataFrame) -> DataFrame:
     whole = F.xxhash64("_path", *slots)
     varied = [F.xxhash64("_path", F.lit(i), *(c for j, c in enumerate(slots) if j != i)) for i in range(SLOTS)]
     fits = F.when(F.col("_long"), F.array(whole, *varied)).otherwise(F.array(whole))
-    return hashed.select("_key", "_number", "_rest", F.explode(fits).alias("_template"))
+    return hashed.select("_key", "_text", "_several", "_number", F.explode(fits).alias("_template"))
 
 
 def _lines(text: str) -> Column:
     return F.split(text, "\n", -1)
 
 
-def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS, min_spread: float = MIN_SPREAD) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """The documents without the lines whose template recurs across documents.
 
-    A template recurs if at least `min_docs` documents hold it and at least
-    that many, and the share `min_spread` of them, differ in their other
-    lines; so the lines of copied documents stay, as copies are one document
-    here.  Documents with a single line show no other lines, so they count for
-    no template.  All rows and columns are kept; text loses the lines, and n_chars,
+    A template recurs if documents of at least `min_docs` contexts hold it.
+    All exact and edited copies of a document are one context, so their lines
+    stay however many there are, and a line that recurs elsewhere goes however
+    often one of its documents was copied.  Copies are told by their pairs of
+    words, as in `similar_documents`, with numbers taken as equal.  Documents
+    with a single line show no other lines, so they count for no template.
+    All rows and columns are kept; text loses the lines, and n_chars,
     if there is one, follows.  Null texts stay null, empty and very short lines
     stay, and rows that are equal in doc_id and text are treated alike.
     """
+    shared_dir(docs.sparkSession)
     key = F.xxhash64("doc_id", "text")
     open_text = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", "(?<![^ \t\r\n])[^ \t\r\n0-9]*+[0-9][^ \t\r\n]*", "0"))
-    split = docs.select(key.alias("_key"), F.coalesce(open_text, "text").alias("text")).select("_key", _lines("text").alias("_lines"))
-    hashed = split.withColumn("_hashes", F.transform("_lines", lambda line: F.when(line.rlike("[^ \t\r]"), F.xxhash64(line))))
-    # Two lines stand for a document: the least by hash, and the next one for that line itself.
-    heads = hashed.withColumn("_heads", F.slice(F.sort_array(F.array_distinct(F.array_compact("_hashes"))), 1, 2))
-    each = heads.select("_key", "_heads", F.posexplode(F.arrays_zip("_lines", "_hashes")).alias("_number", "_pair"))
-    first, second = F.get("_heads", F.lit(0)), F.get("_heads", F.lit(1))
-    rest = F.when(first == F.col("_pair._hashes"), second).otherwise(first)
-    rows = _with_templates(each.select("_key", "_number", rest.alias("_rest"), F.col("_pair._lines").alias("_line")))
-    shared_dir(docs.sparkSession)
+    opened = docs.select(key.alias("_key"), F.coalesce(open_text, "text").alias("text"))
+    split = opened.select("_key", F.xxhash64("text").alias("_text"), _lines("text").alias("_lines"))
+    filled = F.filter(F.transform("_lines", lambda line: F.trim(line)), lambda line: line.rlike("[^ \t\r]"))
+    several = (F.size(F.array_distinct(filled)) > 1).alias("_several")
+    each = split.select("_key", "_text", several, F.posexplode("_lines").alias("_number", "_line"))
+    rows = _with_templates(each)
+    # Only templates of enough different texts can have enough contexts, so only their documents are compared.
+    counted = rows.where("_several").select("_template", "_text", "_key")
+    usual = (
+        counted.select("_template", "_text").distinct().groupBy("_template").count().where(F.col("count") >= min_docs).select("_template").checkpoint()
+    )
+    usual = F.broadcast(usual) if usual.count() <= FEW_TEMPLATES else usual
+    held = counted.join(usual, "_template", "left_semi").select("_template", "_key").distinct().checkpoint()
+    compared = opened.join(held.select("_key").distinct(), "_key", "left_semi").select(F.col("_key").alias("doc_id"), "text")
+    contexts = similar_documents(compared, COPY_SHINGLE).select(F.col("doc_id").alias("_key"), F.col("component_id").alias("_context"))
     frequent = (
-        rows.where("_rest is not null")
-        .groupBy("_template", "_rest")
-        .agg(F.count("*").alias("n"))
+        held.join(contexts, "_key")
+        .select("_template", "_context")
+        .distinct()
         .groupBy("_template")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-        .where((F.col("kinds") >= min_docs) & (F.col("kinds") >= min_spread * F.col("n")))
+        .count()
+        .where(F.col("count") >= min_docs)
         .select("_template")
         .checkpoint()
     )

@@ -76,6 +76,14 @@ def test_copies_are_one_context(spark):
     assert {x.doc_id: x.text for x in drop_boilerplate(docs).collect()} == {i: t for i, (_, t) in enumerate(rows)}
 
 
+def test_short_lines_recur_too(spark):
+    r = random.Random(15)
+    own = [[sentence(r, 9), str(i), "", sentence(r, 9)] for i in range(12)]
+    texts = ["\n".join([ls[0], " Share\t", *ls[1:], "Read more"]) for ls in own]
+    docs = spark.createDataFrame([(i, t, "x", "y", len(t), "z") for i, t in enumerate(texts)], DOCS)
+    assert {x.doc_id: x.text for x in drop_boilerplate(docs).collect()} == {i: "\n".join(ls) for i, ls in enumerate(own)}
+
+
 def test_distance_matches_dynamic_programming():
     r = random.Random(4)
     for _ in range(200):

@@ -14,8 +14,8 @@ MIN_DOCS = 5
 COPY_SHINGLE = 2
 #: Tokens of a line that are levels of the tree, and the slots that the others form.
 LEADING, SLOTS = 2, 4
-#: Fewest tokens of a template, and fewest fixed ones when a slot varies.
-MIN_TOKENS, MIN_FIXED = 3, 6
+#: Fewest fixed tokens of a template when a slot varies.
+MIN_FIXED = 6
 #: Most templates whose table is sent to every task; more are joined by a shuffle.
 FEW_TEMPLATES = 1_000_000
 
@@ -23,13 +23,16 @@ FEW_TEMPLATES = 1_000_000
 def _with_templates(lines: DataFrame) -> DataFrame:
     """One row per line and template that it fits: all tokens fixed, or one slot varying.
 
-    Tokens with a digit are variable everywhere.  The path through the tree is
-    the number of tokens and the leading tokens; the rest forms slots of equal
-    length.
+    Tokens with a digit are variable in lines of three tokens or more; shorter
+    lines fit only as they are, as a number may be all they say.  Blank lines
+    fit no template.  The path through the tree is the number of tokens and the
+    leading tokens; the rest forms slots of equal length.
     """
-    tokens = lines.withColumn("_tokens", F.split(F.trim("_line"), "[ \t\r]+")).withColumn("_size", F.size("_tokens"))
+    numbered = F.col("_line").rlike("[0-9]") & F.col("_line").rlike(r"[^ \t\r]++[ \t\r]++[^ \t\r]++[ \t\r]++[^ \t\r]")
+    line = F.trim(F.when(numbered, _open("_line")).otherwise(F.col("_line")), F.lit(" \t\r"))
+    tokens = lines.withColumn("_tokens", F.split(line, "[ \t\r]+")).withColumn("_size", F.size("_tokens"))
     width = F.greatest(F.ceil((F.col("_size") - LEADING) / SLOTS), F.lit(1)).cast("int")
-    placed = tokens.where(F.col("_size") >= MIN_TOKENS).withColumn("_width", width)
+    placed = tokens.where(F.trim("_line", F.lit(" \t\r")) != "").withColumn("_width", width)
     hashed = placed.select(
         *(c for c in lines.columns if c != "_line"),
         F.xxhash64("_size", F.slice("_tokens", 1, LEADING)).alias("_path"),
@@ -43,6 +46,11 @@ def _with_templates(lines: DataFrame) -> DataFrame:
     return hashed.select("_key", "_text", "_several", "_number", F.explode(fits).alias("_template"))
 
 
+def _open(text: str) -> Column:
+    """The text with 0 for every token that holds a digit."""
+    return F.regexp_replace(text, "(?<![^ \t\r\n])[^ \t\r\n0-9]*+[0-9][^ \t\r\n]*", "0")
+
+
 def _lines(text: str) -> Column:
     return F.split(text, "\n", -1)
 
@@ -56,16 +64,15 @@ def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     often one of its documents was copied.  Copies are told by their pairs of
     words, as in `similar_documents`, with numbers taken as equal.  Documents
     with a single line show no other lines, so they count for no template.
-    All rows and columns are kept; text loses the lines, and n_chars,
-    if there is one, follows.  Null texts stay null, empty and very short lines
-    stay, and rows that are equal in doc_id and text are treated alike.
+    All rows and columns are kept; text loses the lines, and n_chars, if there
+    is one, follows.  Null texts stay null, blank lines stay, and rows that are
+    equal in doc_id and text are treated alike.
     """
     shared_dir(docs.sparkSession)
     key = F.xxhash64("doc_id", "text")
-    open_text = F.when(F.col("text").rlike("[0-9]"), F.regexp_replace("text", "(?<![^ \t\r\n])[^ \t\r\n0-9]*+[0-9][^ \t\r\n]*", "0"))
-    opened = docs.select(key.alias("_key"), F.coalesce(open_text, "text").alias("text"))
-    split = opened.select("_key", F.xxhash64("text").alias("_text"), _lines("text").alias("_lines"))
-    filled = F.filter(F.transform("_lines", lambda line: F.trim(line)), lambda line: line.rlike("[^ \t\r]"))
+    keyed = docs.select(key.alias("_key"), "text")
+    split = keyed.select("_key", F.xxhash64("text").alias("_text"), _lines("text").alias("_lines"))
+    filled = F.filter(F.transform("_lines", lambda line: F.trim(line, F.lit(" \t\r"))), lambda line: line != "")
     several = (F.size(F.array_distinct(filled)) > 1).alias("_several")
     each = split.select("_key", "_text", several, F.posexplode("_lines").alias("_number", "_line"))
     rows = _with_templates(each)
@@ -76,7 +83,8 @@ def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     )
     usual = F.broadcast(usual) if usual.count() <= FEW_TEMPLATES else usual
     held = counted.join(usual, "_template", "left_semi").select("_template", "_key").distinct().checkpoint()
-    compared = opened.join(held.select("_key").distinct(), "_key", "left_semi").select(F.col("_key").alias("doc_id"), "text")
+    text = F.when(F.col("text").rlike("[0-9]"), _open("text")).otherwise(F.col("text")).alias("text")
+    compared = keyed.join(held.select("_key").distinct(), "_key", "left_semi").select(F.col("_key").alias("doc_id"), text)
     contexts = similar_documents(compared, COPY_SHINGLE).select(F.col("doc_id").alias("_key"), F.col("component_id").alias("_context"))
     frequent = (
         held.join(contexts, "_key")

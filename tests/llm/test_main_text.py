@@ -18,6 +18,17 @@ def test_markup():
     assert main_text("plain <b>te</b>xt") == "plain text" and main_text(None) == main_text("") == main_text("<nav>x") == ""
 
 
+def test_hints_do_not_discard_the_story():
+    story = "<p>A long story about a river and its bridges.</p><p>It has a second part.</p>"
+    text = "A long story about a river and its bridges.\n\nIt has a second part."
+    side = "<div class='sidebar'>Latest</div>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='site-content has-sidebar'", "form id='page'"):
+        assert main_text(f"<{wrapper}><article>{story}</article>{side}</{wrapper.split()[0]}>") == text
+        assert main_text(f"<{wrapper}><div>{story}</div>{side}</{wrapper.split()[0]}>") == text
+    assert main_text(f"<div>{story}</div><article class='teaser'>Next: lakes</article>").startswith(text)
+    assert main_text("<p>Told <span class='share'>Share</span> twice, at length.") == "Told twice, at length."
+
+
 def test_template_of_a_host_is_left_out(spark):
     rows = [(i, f"https://a.example/{i}", PAGE.format(n=i), "x") for i in range(60)]
     rows += [(70, "https://b.example/1", PAGE.format(n=70), "x"), (71, None, None, "x"), (71, None, None, "x"), (None, "", "<p>a", None)]

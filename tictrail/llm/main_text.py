@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -19,9 +19,9 @@ FEW_HOSTS = 100_000
 
 #: Elements that never hold the article.
 ASIDE = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
+    "head script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split()
 )
-#: Words in class, id or role that mark what surrounds an article.
+#: Words in class, id or role that hint at what surrounds an article; a form is such a hint, too.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|footer|masthead|cookies?"
     r"|consent|notice|newsletter|subscribe|share|social|related|comments?|replies|disqus|popup|modal|login|search"
@@ -39,6 +39,11 @@ CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "
 CLOSES |= {t: {"p"} for t in "article blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul aside".split()}
 
 
+def joined(parts: Iterable[str]) -> str:
+    """The parts as one text, with one blank for white space."""
+    return " ".join("".join(parts).split())
+
+
 @dataclass
 class Node:
     """An element with its label (name and class), its own text by blocks, and its children."""
@@ -49,34 +54,41 @@ class Node:
 
 
 class Page(HTMLParser):
-    """Reads a page into its blocks of text and the tree that holds them, without what surrounds the article."""
+    """Reads a page into its blocks of text and the tree that holds them, with the hints at what surrounds the article."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Node("")
-        self.open: list[tuple[str, Node, bool]] = [("", self.root, False)]
+        #: Open elements, whether they are left out, and the numbers of the hinted elements that hold them.
+        self.open: list[tuple[str, Node, bool, tuple[int, ...]]] = [("", self.root, False, ())]
+        self.hints = 0
         self.texts: list[str] = []
         self.paths: list[str] = []
-        self.parts: list[str] = []
+        self.parts: list[tuple[str, tuple[int, ...]]] = []
+        #: The parts of each block, with the hinted elements around them.
+        self.pieces: list[list[tuple[str, tuple[int, ...]]]] = []
         self.articles: list[int] = []
         self.feed(html)
         self.close()
         self.end_block()
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        self.parts = []
+        parts, self.parts = self.parts, []
+        # A block is known by its text without hinted elements inside it.
+        outer = min((len(hints) for part, hints in parts if not part.isspace()), default=0)
+        text = joined(part for part, hints in parts if len(hints) <= outer)
         if text:
-            holder = next((n for t, n, _ in reversed(self.open) if t not in INLINE), self.root)
+            self.pieces.append(parts)
+            holder = next((n for t, n, *_ in reversed(self.open) if t not in INLINE), self.root)
             holder.blocks.append(len(self.texts))
             self.texts.append(text)
-            self.paths.append("/".join(n.label for t, n, _ in self.open if t not in INLINE))
-            if any(t in ("article", "main") for t, _, _ in self.open):
+            self.paths.append("/".join(n.label for t, n, *_ in self.open if t not in INLINE))
+            if any(t in ("article", "main") for t, *_ in self.open):
                 self.articles.append(len(self.texts) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", self.open[-1][3]))
         if tag not in INLINE:
             self.end_block()
         if tag in CLOSES:
@@ -93,24 +105,27 @@ class Page(HTMLParser):
         marks = " ".join(known.get(k, "") for k in ("class", "id", "role")).lower()
         hidden = "hidden" in known or "display:none" in known.get("style", "").replace(" ", "")
         # A header belongs to the page unless it stands in an article.
-        header = tag == "header" and not any(t == "article" for t, _, _ in self.open)
+        header = tag == "header" and not any(t == "article" for t, *_ in self.open)
         body = tag in ("html", "body", "main", "article")
-        skipped = self.open[-1][2] or tag in ASIDE or header or (not body and (hidden or bool(MARKS.search(marks))))
+        skipped = self.open[-1][2] or tag in ASIDE or header or (not body and hidden)
+        hints = self.open[-1][3]
+        if not body and not skipped and (tag == "form" or MARKS.search(marks)):
+            hints, self.hints = (*hints, self.hints), self.hints + 1
         node = Node(f"{tag}.{known.get('class', '')}")
         self.open[-1][1].children.append(node)
-        self.open.append((tag, node, skipped))
+        self.open.append((tag, node, skipped, hints))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
-                if tag not in INLINE or any(t not in INLINE for t, _, _ in self.open[i:]):
+                if tag not in INLINE or any(t not in INLINE for t, *_ in self.open[i:]):
                     self.end_block()
                 del self.open[i:]
                 return
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
-            self.parts.append(data)
+            self.parts.append((data, self.open[-1][3]))
 
     def unknown_decl(self, data: str) -> None:
         """Marked sections hold no text of the article."""
@@ -171,10 +186,30 @@ def induce(pages: list[str]) -> list[int]:
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The blocks of the article, or of the whole page if nothing marks the article, without the template's."""
+    """The blocks of the article, or of the whole page if nothing marks the article, without the template's.
+
+    Hinted elements are left out, and an article or main element is preferred
+    to what is beside it, unless that loses most of the text that is not the
+    template's: then the element only wraps the article, or is not the article.
+    """
     page = Page(html or "")
-    chosen = page.articles or range(len(page.texts))
-    return "\n\n".join(page.texts[i] for i in chosen if not template or entry(page.paths[i], page.texts[i]) not in template)
+    own = [i for i in range(len(page.texts)) if not template or entry(page.paths[i], page.texts[i]) not in template]
+    if page.hints:
+        held = [0] * page.hints
+        total = 0
+        for i in own:
+            for part, hints in page.pieces[i]:
+                size = len(part.strip())
+                total += size
+                for hint in hints:
+                    held[hint] += size
+        texts = {i: joined(part for part, hints in page.pieces[i] if all(2 * held[h] > total for h in hints)) for i in own}
+    else:
+        texts = {i: page.texts[i] for i in own}
+    articles = {i: texts[i] for i in page.articles if i in texts}
+    if 2 * sum(map(len, articles.values())) >= sum(map(len, texts.values())):
+        texts = articles if page.articles else texts
+    return "\n\n".join(text for text in texts.values() if text)
 
 
 def host(url: str = "url") -> Column:

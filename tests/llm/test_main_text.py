@@ -38,3 +38,16 @@ def test_template_of_a_host_is_left_out(spark):
     # "one" is the same on all pages of the host, too.
     assert all(texts[i] == expected(i, False).replace("one\n\n", "") for i in range(60))
     assert with_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_template_counts_all_pages(spark):
+    page = "<div class='{0}'><p>Story {1} of its own</p><p>{2}</p></div>"
+    rows = [(i, "https://a.example/", page.format("ab"[i % 2], i, f"Layout {i % 2}" if i % 10 else f"Note {i}")) for i in range(200)]
+    rows += [(200 + i, "https://b.example/", page.format("a", i, "Few pages")) for i in range(4)]
+    rows += [(300 + i, "https://b.example/", page.format("a", 9, "Copied")) for i in range(50)]
+    got = with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in got}
+    for i in range(200):
+        assert texts[i] == f"Story {i} of its own" + ("" if i % 10 else f"\n\nNote {i}")
+    assert all(texts[200 + i] == f"Story {i} of its own" for i in range(4))
+    assert all(texts[300 + i] == "Story 9 of its own\n\nCopied" for i in range(50))

@@ -1,10 +1,9 @@
-"""Main text of web pages, by semantic markup and templates induced from the pages of a host."""
+"""Main text of web pages, by semantic markup and by what the pages of a host have in common."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -12,8 +11,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Pages of a host that its template is induced from, and the fewest different ones that show a template.
-SAMPLE_PAGES, LEAST_PAGES = 8, 4
+#: Different pages of a host that a block of its template stands on: the fewest, and their least share.
+LEAST_PAGES, LEAST_SHARE = 4, 0.3
 #: Most hosts whose templates are sent to every task; more are joined by a shuffle.
 FEW_HOSTS = 100_000
 
@@ -44,23 +43,13 @@ def joined(parts: Iterable[str]) -> str:
     return " ".join("".join(parts).split())
 
 
-@dataclass
-class Node:
-    """An element with its label (name and class), its own text by blocks, and its children."""
-
-    label: str
-    children: list[Node] = field(default_factory=list)
-    blocks: list[int] = field(default_factory=list)
-
-
 class Page(HTMLParser):
-    """Reads a page into its blocks of text and the tree that holds them, with the hints at what surrounds the article."""
+    """Reads a page into its blocks of text and their places in the tree, with the hints at what surrounds the article."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Node("")
-        #: Open elements, whether they are left out, and the numbers of the hinted elements that hold them.
-        self.open: list[tuple[str, Node, bool, tuple[int, ...]]] = [("", self.root, False, ())]
+        #: Open elements with their label (name and class), whether they are left out, and the numbers of the hinted elements that hold them.
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
         self.hints = 0
         self.texts: list[str] = []
         self.paths: list[str] = []
@@ -79,10 +68,8 @@ class Page(HTMLParser):
         text = joined(part for part, hints in parts if len(hints) <= outer)
         if text:
             self.pieces.append(parts)
-            holder = next((n for t, n, *_ in reversed(self.open) if t not in INLINE), self.root)
-            holder.blocks.append(len(self.texts))
             self.texts.append(text)
-            self.paths.append("/".join(n.label for t, n, *_ in self.open if t not in INLINE))
+            self.paths.append("/".join(label for t, label, *_ in self.open if t not in INLINE))
             if any(t in ("article", "main") for t, *_ in self.open):
                 self.articles.append(len(self.texts) - 1)
 
@@ -111,9 +98,7 @@ class Page(HTMLParser):
         hints = self.open[-1][3]
         if not body and not skipped and (tag == "form" or MARKS.search(marks)):
             hints, self.hints = (*hints, self.hints), self.hints + 1
-        node = Node(f"{tag}.{known.get('class', '')}")
-        self.open[-1][1].children.append(node)
-        self.open.append((tag, node, skipped, hints))
+        self.open.append((tag, f"{tag}.{known.get('class', '')}", skipped, hints))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -136,55 +121,6 @@ def entry(path: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
 
 
-def constant(a: Node, b: Node, of_a: Page, of_b: Page) -> set[int]:
-    """Blocks of page a whose aligned node in page b holds the same text.
-
-    Simple tree matching: two nodes match if their labels are equal, and their
-    children are matched in order so that most nodes match.  Siblings in a row
-    with one label, as paragraphs are, count as one node.
-    """
-
-    def gathered(node: Node) -> list[Node]:
-        out: list[Node] = []
-        for child in node.children:
-            if out and out[-1].label == child.label:
-                out[-1] = Node(child.label, out[-1].children + child.children, out[-1].blocks + child.blocks)
-            else:
-                out.append(child)
-        return out
-
-    def match(x: Node, y: Node) -> tuple[int, set[int]]:
-        if x.label != y.label:
-            return 0, set()
-        texts = {of_b.texts[i] for i in y.blocks}
-        same = {i for i in x.blocks if of_a.texts[i] in texts}
-        left, right = gathered(x), gathered(y)
-        best: list[tuple[int, set[int]]] = [(0, set())] * (len(right) + 1)
-        for u in left:
-            row = [best[0]]
-            for j, v in enumerate(right):
-                size, blocks = match(u, v)
-                both = (best[j][0] + size, best[j][1] | blocks)
-                row.append(max(both, best[j + 1], row[j], key=lambda r: r[0]))
-            best = row
-        return best[-1][0] + 1, best[-1][1] | same
-
-    return match(a, b)[1]
-
-
-def induce(pages: list[str]) -> list[int]:
-    """The template of a host: entries of the blocks that are constant over all different pages given."""
-    read = {tuple(p.texts): p for p in map(Page, pages) if p.texts}
-    different = [read[k] for k in sorted(read)]
-    if len(different) < LEAST_PAGES:
-        return []
-    first, *others = different
-    same = set(range(len(first.texts)))
-    for other in others:
-        same &= constant(first.root, other.root, first, other)
-    return sorted({entry(first.paths[i], first.texts[i]) for i in same})
-
-
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The blocks of the article, or of the whole page if nothing marks the article, without the template's.
 
@@ -219,31 +155,41 @@ def host(url: str = "url") -> Column:
 def templates(pages: DataFrame) -> DataFrame:
     """(host, template) of every host that shows one.
 
-    Each host's template is induced from at most SAMPLE_PAGES of its pages, the
-    least by hash in as many groups; only those pages are brought together.
+    A template holds the blocks that stand in the same place of the tree on at
+    least LEAST_PAGES pages of the host and on the share LEAST_SHARE of them, so
+    a host may have several layouts.  All pages count; those with equal texts
+    count once.
     """
-    keyed = pages.where("html is not null").select(host().alias("_host"), F.xxhash64("url", "html").alias("_key"), "html")
-    group = F.pmod(F.shiftright("_key", 7), F.lit(SAMPLE_PAGES))
-    least = keyed.groupBy("_host", group.alias("_group")).agg(F.min("_key").alias("_key"))
-    several = least.groupBy("_host").agg(F.collect_list("_key").alias("_keys")).where(F.size("_keys") >= LEAST_PAGES)
-    chosen = several.select("_host", F.explode("_keys").alias("_key"))
-    sample = keyed.join(chosen, ["_host", "_key"], "left_semi").dropDuplicates(["_host", "_key"])
 
-    def learn(table: pa.Table) -> pa.Table:
-        found = induce(table.sort_by("_key")["html"].to_pylist())
-        rows = [found] if found else []
-        return pa.table(
-            {"_host": pa.array([table["_host"][0].as_py()] * len(rows), pa.string()), "_template": pa.array(rows, pa.list_(pa.int64()))}
-        )
-
-    return sample.groupBy("_host").applyInArrow(learn, "_host string, _template array<long>")
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[int] = []
+            keys: list[int] = []
+            entries: list[int | None] = []
+            for row, html in enumerate(batch["html"]):
+                page = Page(html.as_py())
+                if page.texts:
+                    key = entry("", "\n".join(page.texts))
+                    # The page itself is counted under a null entry.
+                    own = [None, *{entry(path, text) for path, text in zip(page.paths, page.texts, strict=True)}]
+                    rows += [row] * len(own)
+                    keys += [key] * len(own)
+                    entries += own
+            hosts = batch["_host"].take(pa.array(rows, pa.int64()))
+            yield pa.record_batch([hosts, pa.array(keys, pa.int64()), pa.array(entries, pa.int64())], ["_host", "_page", "_entry"])
+
+    found = pages.where("html is not null").select(host().alias("_host"), "html").mapInArrow(blocks, "_host string, _page long, _entry long")
+    counts = found.distinct().groupBy("_host", "_entry").count().where(F.col("count") >= LEAST_PAGES).checkpoint()
+    sizes = counts.where("_entry is null").select("_host", F.col("count").alias("_pages"))
+    usual = counts.where("_entry is not null").join(sizes, "_host").where(F.col("count") >= LEAST_SHARE * F.col("_pages"))
+    return usual.groupBy("_host").agg(F.collect_list("_entry").alias("_template"))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
     Text is the article without menus, headers, footers, sidebars, notices,
-    adverts, forms, comments and what the pages of its host have in common in
+    adverts, forms, comments and what many pages of its host have in common in
     the same place.  White space in a block becomes one blank, and an empty line
     parts blocks.  Null and empty pages have an empty text; a page without url
     belongs to one host of such pages.  Every row gives one row.

@@ -111,6 +111,15 @@ def test_benchmark_items(spark):
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["So: who wrote\nHamlet?", "Who wrote Hamlets", "awho wrote hamlet", "who wrote Hamlxt", "Who wrote", "Hamlet", "3 + 4", "who wrote hamlets, who wrote hamlet"]
+    docs = spark.createDataFrame([(i, t, "x", "y", 1, "z") for i, t in enumerate(texts)], DOCS).coalesce(1)
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "3+4"), (3, "?!"), (4, "")], "item_id long, text string")
+    got = {(x.doc_id, x.item_id, x.distance) for x in benchmark_matches(docs, benchmark).collect()}
+    assert got == {(0, 1, 0), (6, 2, 0), (7, 1, 0)}
+    assert {x.doc_id for x in without_benchmark(docs, benchmark).collect()} == {1, 2, 3, 4, 5}
+
+
 def test_mix_meets_targets(spark):
     r = random.Random(6)
     rows = [(i, sentence(r, r.randrange(1, 60)), "x", r.choice(["a", "b", "b", "b", "c", None]), 1, "z") for i in range(600)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tictrail.llm.hashing import slices
 
-#: Share of an item's bytes that may differ, and the shortest item that is searched for.
+#: Share of an item's bytes that may differ, and the shortest item that may differ at all.
 ERROR_RATE, MIN_BYTES = 0.08, 32
 #: Bytes of benchmark text that one pass over the documents looks for.
 PART_BYTES = 8 << 20
@@ -96,7 +96,8 @@ class Searcher:
     """Looks for prepared items in batches of texts."""
 
     def __init__(self, items: list[tuple[object, str]], error_rate: float):
-        self.items = [Item(i, t, int(error_rate * len(t))) for i, t in items]
+        # A short item has to be there as it is, in whole words: a blank precedes it here, and _matches looks for the one behind it.
+        self.items = [Item(i, t, int(error_rate * len(t))) if len(t) >= MIN_BYTES else Item(i, f" {t}", 0) for i, t in items]
         self.pieces = ahocorasick.Automaton()
         for n, item in enumerate(self.items):
             for offset, piece in item.pieces():
@@ -124,6 +125,8 @@ class Searcher:
                     continue
                 tried.add((n, start))
                 item = self.items[n]
+                if item.text[0] == " " and joined[end + 1] != " ":
+                    continue
                 a = max(start - item.budget, int(bounds[row]))
                 b = min(start + len(item.text) + item.budget, int(bounds[row + 1]))
                 distance = item.distance(joined[a:b])
@@ -134,13 +137,13 @@ class Searcher:
 
 def _parts(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
     """The searchable items, in parts of bounded size; the driver and each task hold one part at a time."""
-    sized = benchmark.select("item_id", "text").where(F.octet_length("text") >= MIN_BYTES)
+    sized = benchmark.select("item_id", "text").where(F.octet_length("text") > 0)
     volume = sized.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-volume // PART_BYTES)
     for part in range(n):
         rows = sized.where(F.pmod(F.xxhash64("text"), F.lit(n)) == part).distinct().collect()
         texts = [plain(pa.array([r.text]))[0].strip() for r in rows]
-        items = [(r.item_id, t) for r, t in zip(rows, texts, strict=True) if len(t) >= MIN_BYTES]
+        items = [(r.item_id, t) for r, t in zip(rows, texts, strict=True) if t]
         if items:
             yield items
 
@@ -151,8 +154,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     Texts are compared in lower case and without punctuation or line breaks.
     An item counts as contained when its edit distance to some part of the
     document is at most `error_rate` of its length; distance is that number,
-    in bytes.  Items of less than 32 bytes are not searched for, since ordinary
-    sentences contain them.  Null texts contain nothing.  Repeated rows of
+    in bytes.  Items of less than 32 bytes count only as they are and in whole
+    words, since ordinary sentences come close to them.  Null texts contain nothing.  Repeated rows of
     either table give repeated pairs for documents, and one pair for items.
     """
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "

@@ -33,6 +33,22 @@ def test_formats_validity_and_links(spark):
     assert (got[20].text, got[21].text) == (None, "")
 
 
+def test_other_telephone_numbers_and_dates(spark):
+    private = ["+44 20 7946 0958", "+442079460958", "+47 22 33 44 55", "+44 (0)20 7946 0958", "5551234567", "12/31/1999", "31.12.1999", "28-02-1987", "1/5/2001"]
+    clean = ["31/31/1999", "12/31-1999", "1700000000", "12345678901", "1.2.3000", "3/4", "5551234567.25"]
+    rows = [(i, f"See {v}, or {v}.") for i, v in enumerate(private + clean)]
+    got = {r.doc_id: r for r in pseudonymised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, v in enumerate(private):
+        a, b = re.fullmatch(r"See (.*), or (.*)\.", got[i].text).groups()
+        assert a == b != v and got[i].n_pseudonyms == 2, v
+        assert re.sub("[0-9]+", "", a) == re.sub("[0-9]+", "", v) and (len(a) == len(v) or v == "1/5/2001"), v
+    for i, (month, day) in {5: (0, 1), 6: (1, 0), 7: (1, 0), 8: (0, 1)}.items():
+        parts = [int(x) for x in re.findall(r"\d+", got[i].text)[:3]]
+        date(parts[2], parts[month], parts[day])
+    for i, v in enumerate(clean, len(private)):
+        assert (got[i].text, got[i].n_pseudonyms) == (rows[i][1], 0), v
+
+
 def test_numbers_are_permuted_one_to_one(spark):
     rows = [(i, f"{i // 100:03d}-{i % 100:02d}-0000") for i in range(3000)]
     got = pseudonymised(spark.createDataFrame(rows, "doc_id long, text string")).select("text").distinct()

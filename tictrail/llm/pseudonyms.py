@@ -13,11 +13,16 @@ ROUNDS = 8
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)"
+#: Day, month and year, or month, day and year, with one kind of separator.
+DAY = r"(?<![\w/.-])\d{1,2}([/.-])\d{1,2}\1\d{4}(?![\w/-]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: Any grouping after a plus sign, and ten digits in a row that can begin an area code.
+ABROAD = r"(?<![\w+])\+[1-9](?:[ .-]?\(?\d\)?){7,14}(?!\d)"
+UNPARTED = r"(?<![\w.,+-])[2-9]\d{9}(?![\w-]|[.,]\d)"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 SECRET = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*+\d)(?=\d*+[A-Fa-f])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
-PATTERN = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, SECRET])
+PATTERN = "|".join([EMAIL, ADDRESS, DATE, DAY, SOCIAL, PHONE, ABROAD, UNPARTED, CARD, SECRET])
 
 #: Days from 1700-01-01 to 2099-12-31, and the sizes of the two halves of a day's number.
 FIRST_DAY, DAYS = "1700-01-01", (27, 5411)
@@ -79,19 +84,37 @@ def pseudonym(value: Column, key: str = KEY) -> Column:
     dotted = F.transform(
         F.array(address), lambda p: F.concat_ws(".", *(f(p[h]).cast("string") for h in "xy" for f in (lambda v: F.floor(v / 256), lambda v: v % 256)))
     )[0]
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long")
-    moved = _feistel(F.floor(day / DAYS[1]), day % DAYS[1], F.lit(DAYS[0]).cast("long"), F.lit(DAYS[1]).cast("long"), tweak("date"))
-    date = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (moved["x"] * DAYS[1] + moved["y"]).cast("int")), "yyyy-MM-dd")
+    def moved(day: Column, kind: str, form: str) -> Column:
+        """The day's pseudonym in the given form; null for no day or one out of range."""
+        number = F.datediff(day, F.lit(FIRST_DAY).cast("date")).cast("long")
+        pair = _feistel(F.floor(number / DAYS[1]), number % DAYS[1], F.lit(DAYS[0]).cast("long"), F.lit(DAYS[1]).cast("long"), tweak(kind))
+        new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (pair["x"] * DAYS[1] + pair["y"]).cast("int")), form)
+        return F.when((number >= 0) & (number < DAYS[0] * DAYS[1]), new)
+
+    date = moved(F.try_to_date(value, "yyyy-MM-dd"), "date", "yyyy-MM-dd")
+    # What can be read both ways counts as month first.
+    slashed = F.translate(value, ".-", "//")
+    forms = [(f, f.replace("MM", "M").replace("dd", "d")) for f in ("MM/dd/yyyy", "dd/MM/yyyy")]
+    either = [
+        F.when(F.length(value) == 10, moved(F.try_to_date(slashed, short), long, long)).otherwise(moved(F.try_to_date(slashed, short), short, short))
+        for long, short in forms
+    ]
+    written = F.replace(F.coalesce(*either), F.lit("/"), F.regexp_extract(value, "[/.-]", 0))
     phone = F.concat(F.substring(digits, F.lit(1), size - 10), _permuted(F.substring(digits, size - 9, F.lit(10)), tweak("phone")))
+    kept = F.greatest(size - 10, F.lit(2))
+    abroad = F.concat(F.substring(digits, F.lit(1), kept), _permuted(F.substring(digits, kept + 1, size - kept), tweak("phone")))
+    unparted = F.concat(F.substring(digits, F.lit(1), F.lit(1)), _permuted(F.substring(digits, F.lit(2), F.lit(9)), tweak("phone")))
     body = _permuted(F.substring(digits, F.lit(1), size - 1), tweak("card"))
     card = F.transform(F.array(body), lambda b: F.concat(b, ((10 - _check_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))[0]
-    valid_day = (day >= 0) & (day < DAYS[0] * DAYS[1])
     return (
         F.when(F.contains(value, F.lit("@")), email)
         .when(only(ADDRESS), F.when(F.greatest(*map(octet, range(1, 5))) < 256, dotted).otherwise(value))
-        .when(only(DATE), F.when(valid_day, date).otherwise(value))
+        .when(only(DATE), F.coalesce(date, value))
+        .when(only(DAY), F.coalesce(written, value))
         .when(only(SOCIAL), _refilled(value, _permuted(digits, tweak("social"))))
         .when(only(PHONE), _refilled(value, phone))
+        .when(only(ABROAD), _refilled(value, abroad))
+        .when(only(UNPARTED), unparted)
         .when(only(CARD), F.when(_check_sum(digits) % 10 == 0, _refilled(value, card)).otherwise(value))
         .otherwise(hashed(value, "secret"))
     )
@@ -100,8 +123,10 @@ def pseudonym(value: Column, key: str = KEY) -> Column:
 def pseudonymised(docs: DataFrame, key: str = KEY) -> DataFrame:
     """The documents with pseudonyms in place of personal data, and n_pseudonyms, the number of values replaced.
 
-    Found are e-mail addresses, IPv4 addresses, ISO dates from 1700 to 2099,
-    social security and telephone numbers, card numbers with a valid check
+    Found are e-mail addresses, IPv4 addresses, dates from 1700 to 2099 (ISO, or
+    day and month before a year of four digits), social security numbers,
+    telephone numbers (North American ones, also as ten digits in a row, and all
+    that begin with a plus sign), card numbers with a valid check
     digit, and hexadecimal secrets.  Numbers and dates are permuted with the
     key among the valid values of their format; the name in an e-mail address
     and secrets are replaced by a keyed hash as long as they are.  n_chars, if

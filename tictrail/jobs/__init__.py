@@ -167,19 +167,35 @@ def register_instrument(spark: SparkSession, root: str) -> DataFrame:
     return survey.catalog(model_mod.from_store(store))
 
 
+def _registered_store(spark: SparkSession, root: str, job: str):
+    """A stored game model with every questionnaire of the catalog registered."""
+    from tictrail.plans import flows
+
+    store = _store(spark, job)
+    flows.load_from_raw(store, raw_telemetry(spark, root), DEFAULT_LOAD_TS).collect()
+    flows.register_instruments(store, read_input(spark, root, "survey_instruments"), read_input(spark, root, "survey_questions"))
+    return store
+
+
 def enroll_users(spark: SparkSession, root: str) -> DataFrame:
-    m = enrolled_model(spark, root)
-    return (
-        m.answers.join(m.users.select("user_id", "user_name"), "user_id")
-        .join(m.instruments.select("instrument_id", "name"), "instrument_id")
-        .select("user_name", F.col("name").alias("instrument"), "ended_at")
-    )
+    """Stores the sheets of the main instrument for all users; returns the stored sheets."""
+    from tictrail.operators import survey
+    from tictrail.plans import flows
+
+    store = _registered_store(spark, root, "enroll_users")
+    flows.enroll_users(store, MAIN_INSTRUMENT, DEFAULT_LOAD_TS)
+    return survey.sheets(model_mod.from_store(store))
 
 
 def merge_survey_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the submitted scores with missing sheets and the rejected rows; returns the stored scores."""
     from tictrail.operators import survey
+    from tictrail.plans import flows
 
-    return survey.stored_scores(survey_model(spark, root))
+    store = _registered_store(spark, root, "merge_survey_scores")
+    flows.enroll_users(store, MAIN_INSTRUMENT, DEFAULT_LOAD_TS)
+    flows.merge_scores(store, read_input(spark, root, "survey_scores"))
+    return survey.stored_scores(model_mod.from_store(store))
 
 
 def survey_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -277,50 +293,60 @@ def cell_index_layout(spark: SparkSession, root: str) -> DataFrame:
 # Integrity ---------------------------------------------------------------------
 
 
+def _stored_model(spark: SparkSession, root: str, job: str) -> model_mod.Model:
+    """The eleven tables as a full refresh stored them."""
+    return model_mod.from_store(_refreshed_store(spark, root, job))
+
+
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.operators import integrity
 
-    return integrity.check_not_null(survey_model(spark, root))
+    return integrity.check_not_null(_stored_model(spark, root, "check_not_null"))
 
 
 def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.operators import integrity
 
-    return integrity.check_row_rules(survey_model(spark, root))
+    return integrity.check_row_rules(_stored_model(spark, root, "check_row_rules"))
 
 
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.operators import integrity
 
-    return integrity.check_domains(survey_model(spark, root))
+    return integrity.check_domains(_stored_model(spark, root, "check_domains"))
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.operators import integrity
 
-    return integrity.check_unique_keys(survey_model(spark, root))
+    return integrity.check_unique_keys(_stored_model(spark, root, "check_unique_keys"))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.operators import integrity
 
-    return integrity.check_foreign_keys(survey_model(spark, root))
+    return integrity.check_foreign_keys(_stored_model(spark, root, "check_foreign_keys"))
 
 
 def validate_model(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.operators import integrity
 
-    return integrity.validate_model(survey_model(spark, root))
+    return integrity.validate_model(_stored_model(spark, root, "validate_model"))
 
 
 # Registry and consent ----------------------------------------------------------
 
 
 def enrich_users_from_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Replaces the stored users by their registered profiles; returns them with their account ids."""
     from tictrail.operators import registry
+    from tictrail.plans import flows
 
-    enriched = registry.enrich_users(game_model(spark, root).users, read_input(spark, root, "user_registry"))
-    return enriched.select("user_name", "account_id", "gender", "experience", "created_at", "consent_given")
+    store, accounts = _store(spark, "enrich_users_from_registry"), read_input(spark, root, "user_registry")
+    flows.load_from_raw(store, raw_telemetry(spark, root), DEFAULT_LOAD_TS).collect()
+    flows.enrich_users(store, accounts)
+    with_account = store.read("users").join(registry.latest_registration(accounts).select("user_name", "account_id"), "user_name", "left")
+    return with_account.select("user_name", "account_id", "gender", "experience", "created_at", "consent_given")
 
 
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:

@@ -62,21 +62,31 @@ class UnknownInstrument(ValueError):
     pass
 
 
-def enroll_users(model: Model, instrument: str, enrolled_at: datetime) -> Model:
-    """Gives every user without one an answer sheet for `instrument`; fails on an unknown name."""
+def missing_sheets(model: Model, instrument: str, enrolled_at: datetime) -> DataFrame:
+    """A new answer sheet for `instrument` for every user without one; fails on an unknown name."""
     found = model.instruments.where(F.col("name") == instrument).select("instrument_id").limit(1).collect()
     if not found:
         raise UnknownInstrument(f"no registered instrument is named {instrument!r}")
     iid = found[0][0]
     have = model.answers.where(F.col("instrument_id") == iid).select("user_id")
     new = model.users.select("user_id").join(have, "user_id", "left_anti")
-    new = new.select(
+    return new.select(
         ids.answer_id(F.col("user_id"), F.lit(iid)).alias("answer_id"),
         "user_id",
         F.lit(iid).alias("instrument_id"),
         F.lit(enrolled_at).cast("timestamp_ntz").alias("ended_at"),
     )
-    return model.with_tables(answers=model.answers.unionByName(new))
+
+
+def enroll_users(model: Model, instrument: str, enrolled_at: datetime) -> Model:
+    """The model with an answer sheet for `instrument` for every user."""
+    return model.with_tables(answers=model.answers.unionByName(missing_sheets(model, instrument, enrolled_at)))
+
+
+def sheets(model: Model) -> DataFrame:
+    """(user_name, instrument, ended_at) of every answer sheet."""
+    users, instruments = model.users.select("user_id", "user_name"), model.instruments.select("instrument_id", F.col("name").alias("instrument"))
+    return model.answers.join(users, "user_id").join(instruments, "instrument_id").select("user_name", "instrument", "ended_at")
 
 
 def link_scores(model: Model, scores: DataFrame) -> DataFrame:
@@ -100,6 +110,8 @@ def link_scores(model: Model, scores: DataFrame) -> DataFrame:
 class MergeResult:
     model: Model
     rejected: DataFrame
+    new_answers: DataFrame
+    new_responses: DataFrame
 
 
 def merge_scores(model: Model, scores: DataFrame) -> MergeResult:
@@ -108,11 +120,10 @@ def merge_scores(model: Model, scores: DataFrame) -> MergeResult:
     usable = linked.where(F.col("reject_reason").isNull())
     sheets = usable.groupBy("user_id", "instrument_id").agg(F.min("submitted_at").alias("ended_at"))
     new_sheets = sheets.join(model.answers.select("user_id", "instrument_id"), ["user_id", "instrument_id"], "left_anti")
-    answers = model.answers.unionByName(
-        new_sheets.select(
-            ids.answer_id("user_id", "instrument_id").alias("answer_id"), "user_id", "instrument_id", "ended_at"
-        )
+    new_answers = new_sheets.select(
+        ids.answer_id("user_id", "instrument_id").alias("answer_id"), "user_id", "instrument_id", "ended_at"
     )
+    answers = model.answers.unionByName(new_answers)
     best = usable.groupBy("user_id", "instrument_id", "item_id").agg(
         F.min(F.struct("submitted_at", "response_id", "score")).alias("_b")
     )
@@ -120,13 +131,12 @@ def merge_scores(model: Model, scores: DataFrame) -> MergeResult:
     new_responses = candidates.select("answer_id", "item_id", F.col("_b")["score"].alias("score")).join(
         model.responses.select("answer_id", "item_id"), ["answer_id", "item_id"], "left_anti"
     )
-    responses = model.responses.unionByName(
-        new_responses.select(
-            ids.response_id("answer_id", "item_id").alias("response_id"), "answer_id", "item_id", "score"
-        )
+    new_responses = new_responses.select(
+        ids.response_id("answer_id", "item_id").alias("response_id"), "answer_id", "item_id", "score"
     )
     rejected = linked.where(F.col("reject_reason").isNotNull()).select(*scores.columns, "reject_reason")
-    return MergeResult(model.with_tables(answers=answers, responses=responses), rejected)
+    merged = model.with_tables(answers=answers, responses=model.responses.unionByName(new_responses))
+    return MergeResult(merged, rejected, new_answers, new_responses)
 
 
 def scored_responses(model: Model) -> DataFrame:

@@ -7,6 +7,7 @@ step leaves the previous snapshot readable.
 
 from __future__ import annotations
 
+import warnings
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -42,13 +43,18 @@ def table_counts(store: SnapshotStore) -> DataFrame:
 
 
 def load_telemetry_model(
-    store: SnapshotStore, staging: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS, key_rows: DataFrame | None = None
+    store: SnapshotStore,
+    staging: DataFrame,
+    load_ts: datetime = DEFAULT_LOAD_TS,
+    key_rows: DataFrame | None = None,
+    received_until: datetime | None = None,
 ) -> DataFrame:
     """Full refresh of the seven game tables from a staging frame; returns the count row.
 
     The staging is validated before anything is written; one bad row
     refuses the load.  Survey sheets and scores of users still present are
-    kept, the rest dropped; the catalog is kept whole.
+    kept, the rest dropped; the catalog is kept whole.  `received_until`, the
+    latest arrival in the staging, lets incremental_load go on from there.
     """
     spark = store.spark
     # Rows with the same distinct values as the staging (key_rows) break the same rules.
@@ -68,7 +74,8 @@ def load_telemetry_model(
             answers = store.read("answers").join(users, "user_id", "left_semi")
             tables["answers"] = answers
             tables["responses"] = store.read("responses").join(answers.select("answer_id"), "answer_id", "left_semi")
-        store.publish(tables, sort_within={"samples": ["participant_id", "tic"]})
+        batches = [_received(received_until)] if received_until else []
+        store.publish(tables, sort_within={"samples": ["participant_id", "tic"]}, batches=batches)
     finally:
         keys.unpersist()
     return count_row(spark, {n: store.read(n) for n in COUNT_COLUMNS})
@@ -76,7 +83,9 @@ def load_telemetry_model(
 
 def load_from_raw(store: SnapshotStore, raw: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Cleans the raw feed and fully reloads the game model from it."""
-    return load_telemetry_model(store, cleaning.clean_feed(raw), load_ts, key_rows=cleaning.valid_rows(raw))
+    valid = cleaning.valid_rows(raw)
+    latest = valid.agg(F.max("received_at")).first()[0]
+    return load_telemetry_model(store, cleaning.clean_feed(raw), load_ts, key_rows=valid, received_until=latest)
 
 
 def register_instruments(store: SnapshotStore, instruments: DataFrame, questions: DataFrame) -> None:
@@ -85,6 +94,28 @@ def register_instruments(store: SnapshotStore, instruments: DataFrame, questions
     store.publish({"instruments": registered.instruments, "questions": registered.questions})
 
 
+def enroll_users(store: SnapshotStore, instrument: str, enrolled_at: datetime = DEFAULT_LOAD_TS) -> None:
+    """Stores an answer sheet for `instrument` for every user who has none; stored sheets are not rewritten."""
+    store.publish({}, appends={"answers": survey.missing_sheets(model_mod.from_store(store), instrument, enrolled_at)})
+
+
+def merge_scores(store: SnapshotStore, scores: DataFrame) -> None:
+    """Adds the submitted scores that the stored sheets lack, and the sheets that are missing for them.
+
+    The rows that cannot be used are stored with their reasons as
+    `rejected_scores`, and their number per reason as `rejected_by_reason`.
+    """
+    merged = survey.merge_scores(model_mod.from_store(store), scores)
+    by_reason = merged.rejected.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("rows"))
+    reports = {"rejected_scores": merged.rejected, "rejected_by_reason": by_reason}
+    store.publish(reports, appends={"answers": merged.new_answers, "responses": merged.new_responses})
+
+
+def enrich_users(store: SnapshotStore, registry_rows: DataFrame) -> None:
+    """Replaces the users table by the same users with profile, registration time and consent as registered."""
+    store.publish({"users": registry.enrich_model_users(model_mod.from_store(store), registry_rows).users})
+
+
 def ingest_survey(
     store: SnapshotStore,
     instruments: DataFrame,
@@ -146,7 +177,9 @@ def withdraw_consent_erasure(store: SnapshotStore, registry_rows: DataFrame) ->
 
     Their participants and samples go first, then games left without a
     participant, then the users with their players, sheets and scores.  The
-    erased user names are published with the snapshot for audit.
+    erased user names are published with the snapshot for audit.  Older
+    snapshots that the store object wrote are deleted, since they hold the
+    erased data; folders that earlier runs wrote are named in a warning.
     """
     spark = store.spark
     current = model_mod.from_store(store)
@@ -179,6 +212,9 @@ def withdraw_consent_erasure(store: SnapshotStore, registry_rows: DataFrame) ->
         erased = erased.join(store.read("erased_users"), "user_name", "left_anti")
     # The audit table only grows, so a second run keeps the names of the first.
     store.publish(changed, appends={"erased_users": erased})
+    left = store.remove_superseded()
+    if left:
+        warnings.warn(f"folders of earlier runs still hold erased users; delete them: {', '.join(left)}", stacklevel=2)
     return table_counts(store)
 
 
@@ -264,21 +300,34 @@ def append_rows(store: SnapshotStore, feed: DataFrame, batch_ids: list[str], loa
         keys.unpersist()
 
 
+#: Begins the batch ids that say up to which arrival time the model holds the feed.
+RECEIVED = "received="
+
+
+def _received(until: datetime) -> str:
+    return RECEIVED + until.isoformat()
+
+
+def received_until(store: SnapshotStore) -> datetime | None:
+    """Latest arrival time that the newest load or merge of the feed covered; None before the first."""
+    known = [b.removeprefix(RECEIVED) for b in store.batches() if b.startswith(RECEIVED)]
+    return datetime.fromisoformat(known[-1]) if known else None
+
+
 def incremental_load(store: SnapshotStore, raw: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Merges the days of arrival that the model does not hold yet; returns the count row.
+    """Merges the rows that arrived after those the model holds; returns the count row.
 
-    Each day is a batch of its own; days that wait together are merged in one
-    pass and one commit, so a backlog costs no more jobs than a single day.
-    An exact repeat carries the same arrival time as its original, so it is
-    in the same day and never outlasts the merge of that day.
+    Each load, full or incremental, records the latest arrival it covered, so a
+    merge finds new days and the rest of a day that was merged in part, and a
+    rerun finds nothing.  Everything that waits is merged in one pass and one
+    commit.  An exact repeat carries the arrival time of its original, so both
+    are always in the same merge.
     """
     store.refresh()
-    merged = {b.removeprefix("day=") for b in store.batches() if b.startswith("day=")}
-    valid = cleaning.valid_rows(raw)
-    day = F.to_date("received_at")
-    days = [r["day"] for r in valid.select(day.alias("day")).distinct().orderBy("day").collect()]
-    new = [d for d in days if d.isoformat() not in merged]
-    if new or not store.tables():
-        feed = cleaning.clean_feed(valid.where(day.isin(new)))
-        append_rows(store, feed, [f"day={d.isoformat()}" for d in new], load_ts)
+    valid, known = cleaning.valid_rows(raw), received_until(store)
+    if known:
+        valid = valid.where(F.col("received_at") > F.lit(known).cast("timestamp_ntz"))
+    latest = valid.agg(F.max("received_at")).first()[0]
+    if latest or not store.tables():
+        append_rows(store, cleaning.clean_feed(valid), [_received(latest)] if latest else [], load_ts)
     return count_row(store.spark, {n: store.read(n) for n in COUNT_COLUMNS})

@@ -52,23 +52,24 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._resolved: tuple[str, dict[str, str], list[str]] | None = None
+        self._resolved: tuple[str, dict[str, str], list[str], int] | None = None
+        self._written: set[str] = set()
 
     def refresh(self) -> None:
         """Forgets the resolved snapshot, so the next read finds the newest committed one."""
         self._resolved = None
 
-    def _resolve(self) -> tuple[str, dict[str, str], list[str]] | None:
+    def _resolve(self) -> tuple[str, dict[str, str], list[str], int] | None:
         if self._resolved is None:
             row = self._newest_marker()
             if row is None:
                 return None
-            self._resolved = (row["snapshot"], dict(row["locations"]), list(row["batches"] or []))
+            self._resolved = (row["snapshot"], dict(row["locations"]), list(row["batches"] or []), row["sequence"])
         return self._resolved
 
     def _newest_marker(self):
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_published")
-        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+        files, folder = self._files(f"{self.root}/_published")
+        if not files.exists(folder):
             return None  # nothing published yet; any other failure to read ends the job
         markers = self.spark.read.schema(_MARKER).parquet(f"{self.root}/_published")
         return markers.orderBy(F.col("sequence").desc(), F.col("snapshot").desc()).first()
@@ -130,6 +131,8 @@ class SnapshotStore:
     def _publish_locked(self, tables, sort_within, keep, drop, appends, new_batches, partition_by) -> str:
         previous = self.locations() if keep else {}
         batches = [*self.batches(), *new_batches]
+        # Numbered after the newest snapshot, not by the clock, which may differ between machines.
+        sequence = self._resolved[3] + 1 if self._resolve() else 1
         now = datetime.now()
         snap = f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
         locations = {k: v for k, v in previous.items() if k not in drop}
@@ -143,11 +146,36 @@ class SnapshotStore:
             where = f"{self.root}/snapshots/{snap}/{name}"
             writes.append((df.write.partitionBy(*partition_by.get(name, [])), where))
             locations[name] = f"{locations[name]},{where}" if name in locations else where
+        self._written |= {where for _, where in writes}
         # Small tables wait on scheduling, not on work, so they are written side by side.
         with ThreadPoolExecutor(8) as pool:
             list(pool.map(lambda w: w[0].mode("errorifexists").parquet(w[1]), writes))
-        sequence = int(now.timestamp() * 1_000_000)
         marker = self.spark.createDataFrame([(snap, now, sequence, locations, batches)], _MARKER)
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
-        self._resolved = (snap, dict(locations), batches)
+        self._resolved = (snap, dict(locations), batches, sequence)
         return snap
+
+    def remove_superseded(self) -> list[str]:
+        """Deletes the table folders that this store object wrote and the newest snapshot no longer uses.
+
+        Returns the superseded folders that others wrote.  They still hold what
+        has since been deleted from the tables, and are left to their owner.
+        Readers of an older snapshot fail from now on.
+        """
+        with _lock_for(self.root):
+            self.refresh()
+            used = {path for where in self.locations().values() for path in where.split(",")}
+            markers = self.spark.read.schema(_MARKER).parquet(f"{self.root}/_published")
+            paths = markers.select(F.explode(F.map_values("locations")).alias("where")).select(F.explode(F.split("where", ",")).alias("path"))
+            known = {row["path"] for row in paths.distinct().collect()}  # a few per snapshot
+            for path in self._written - used:
+                files, folder = self._files(path)
+                files.delete(folder, True)
+            self._written &= used
+            left = ((path, *self._files(path)) for path in sorted(known - used))
+            return [path for path, files, folder in left if files.exists(folder)]
+
+    def _files(self, path: str):
+        """The file system that holds `path`, and the path in its terms."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder

@@ -80,6 +80,18 @@ def derive_samples(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, "derive_samples", game_model(spark, root).samples)
 
 
+def read_telemetry_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Exports the clean rows as CSV files and replaces the stored staging by them; returns the staging."""
+    from tictrail.operators import normalize
+    from tictrail.plans import flows
+    from tictrail.session import new_run_dir
+    from tictrail.sources.tables import write_telemetry_csv
+
+    export = new_run_dir(spark, "telemetry_csv")
+    write_telemetry_csv(normalize.staging(cleaning.clean_telemetry(raw_telemetry(spark, root))), export)
+    return flows.load_staging_csv(_store(spark, "read_telemetry_csv"), export)
+
+
 # Trajectory and grid building blocks ----------------------------------------
 
 
@@ -99,6 +111,18 @@ def grid_cells(spark: SparkSession, root: str) -> DataFrame:
     return cells.grid_cells(game_model(spark, root).session_samples())
 
 
+def session_replays(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import replays
+
+    return replays.session_replays(_ss(spark, root))
+
+
+def resample_trajectories(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import replays
+
+    return _written(spark, "resample_trajectories", replays.resample_trajectories(_ss(spark, root)))
+
+
 # The core analyses and views --------------------------------------------------
 
 

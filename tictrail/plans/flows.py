@@ -21,6 +21,7 @@ from tictrail.plans import analytics
 from tictrail.plans import model as model_mod
 from tictrail.session import DEFAULT_LOAD_TS
 from tictrail.sources.snapshots import SnapshotStore
+from tictrail.sources.tables import read_telemetry_csv
 
 
 class LoadRefused(RuntimeError):
@@ -81,6 +82,12 @@ def load_telemetry_model(
     return count_row(spark, {n: store.read(n) for n in COUNT_COLUMNS})
 
 
+def load_staging_csv(store: SnapshotStore, path: str) -> DataFrame:
+    """Replaces the stored staging by a CSV export; a malformed record fails the load and changes nothing."""
+    store.publish({"staging": read_telemetry_csv(store.spark, path)})
+    return store.read("staging")
+
+
 def load_from_raw(store: SnapshotStore, raw: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Cleans the raw feed and fully reloads the game model from it."""
     valid = cleaning.valid_rows(raw)

@@ -373,6 +373,33 @@ def enrich_users_from_registry(spark: SparkSession, root: str) -> DataFrame:
     return with_account.select("user_name", "account_id", "gender", "experience", "created_at", "consent_given")
 
 
+def link_player_identities(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.operators import identities
+
+    clean = cleaning.clean_telemetry(raw_telemetry(spark, root))
+    return identities.link_identities(clean, read_input(spark, root, "user_registry"), read_input(spark, root, "survey_scores"))
+
+
+def merge_player_identities(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import flows
+
+    inputs = [read_input(spark, root, n) for n in ("user_registry", "survey_instruments", "survey_questions", "survey_scores")]
+    store = _store(spark, "merge_player_identities")
+    return flows.merge_player_identities(store, raw_telemetry(spark, root), *inputs, MAIN_INSTRUMENT, DEFAULT_LOAD_TS)
+
+
+def publish_research_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the consenting users' data; the key table outlives the run, so pseudonyms stay the same."""
+    from tictrail.plans import flows, research
+    from tictrail.session import shared_dir
+    from tictrail.sources.snapshots import SnapshotStore
+
+    store = _refreshed_store(spark, root, "research_model")
+    flows.enrich_users(store, read_input(spark, root, "user_registry"))
+    keys = SnapshotStore(spark, f"{shared_dir(spark)}/tictrail/research_keys")
+    return research.publish_research_dataset(model_mod.from_store(store), _store(spark, "research_dataset"), keys)
+
+
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
     """New users from the registry and from the telemetry, each completed with the model's defaults."""
     from tictrail.operators import defaults
@@ -520,6 +547,12 @@ def player_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return reports.player_scorecard(survey_model(spark, root), read_input(spark, root, "user_registry"))
 
 
+def behavior_survey_correlation(spark: SparkSession, root: str) -> DataFrame:
+    from tictrail.plans import reports
+
+    return reports.behavior_survey_correlation(player_scorecard(spark, root))
+
+
 def players_without_survey(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.plans import reports
 

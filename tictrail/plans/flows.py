@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tictrail import schemas
 from tictrail.functions.grid import with_cells
-from tictrail.operators import cleaning, deletes, normalize, registry, survey
+from tictrail.operators import cleaning, deletes, identities, normalize, registry, survey
+from tictrail.operators.sequence import CHUNK
 from tictrail.plans import analytics
 from tictrail.plans import model as model_mod
 from tictrail.session import DEFAULT_LOAD_TS
@@ -179,6 +180,44 @@ def end_to_end_refresh(
     return table_counts(store)
 
 
+def merge_player_identities(
+    store: SnapshotStore,
+    raw: DataFrame,
+    registry_rows: DataFrame,
+    instruments: DataFrame,
+    questions: DataFrame,
+    scores: DataFrame,
+    main_instrument: str,
+    load_ts: datetime = DEFAULT_LOAD_TS,
+) -> DataFrame:
+    """Rebuilds the whole model with one user per person, whatever spellings of their tag the inputs hold.
+
+    All eleven tables are published in one commit.  Returns one row per user:
+    user_name, the number of staged spellings, sessions, samples and responses.
+    """
+    clean = cleaning.clean_feed(raw).drop(CHUNK)
+    links = identities.link_identities(clean, registry_rows, scores).persist(StorageLevel.MEMORY_AND_DISK)
+    staging = identities.with_main_spelling(clean, links, "player_name")
+    keys = identities.with_main_spelling(cleaning.valid_rows(raw).select(*schemas.SESSION_KEY, "source_cell"), links, "player_name")
+    keys = normalize.cell_keys(keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = survey.register_instruments(model_mod.from_feed(staging, load_ts, key_rows=keys), instruments, questions)
+        model = survey.enroll_users(model, main_instrument, load_ts)
+        model = survey.merge_scores(model, identities.with_main_spelling(scores, links, "user_name")).model
+        spellings = links.where("telemetry_rows > 0").groupBy(F.col("player").alias("user_name")).agg(F.count(F.lit(1)).alias("spellings"))
+        store.publish({**model.stored_tables(), "spellings": spellings}, sort_within={"samples": ["participant_id", "tic"]})
+    finally:
+        keys.unpersist()
+        links.unpersist()
+    stored = model_mod.from_store(store)
+    samples = stored.samples.groupBy("participant_id").agg(F.count(F.lit(1)).alias("n"))
+    played = stored.session_keys().join(samples, "participant_id").groupBy(F.col("player_name").alias("user_name"))
+    played = played.agg(F.count(F.lit(1)).alias("sessions"), F.sum("n").alias("samples"))
+    answered = survey.stored_scores(stored).groupBy("user_name").agg(F.count(F.lit(1)).alias("responses"))
+    out = stored.users.select("user_name").join(store.read("spellings"), "user_name").join(played, "user_name").join(answered, "user_name", "left")
+    return out.select("user_name", "spellings", "sessions", "samples", F.coalesce("responses", F.lit(0)).alias("responses"))
+
+
 def withdraw_consent_erasure(store: SnapshotStore, registry_rows: DataFrame) -> DataFrame:
     """Erases telemetry and survey data of users whose winning registration withdraws consent.
 
@@ -237,11 +276,14 @@ def delete_rows(store: SnapshotStore, table: str, keys: DataFrame) -> DataFrame:
 
 def write_cell_layout(samples: DataFrame, out_dir: str, size: int = 250) -> DataFrame:
     """Rewrites samples with stored cell columns, range-partitioned and sorted by cell, plus a copy
-    clustered by (participant, tic); a non-finite position fails the job.  Returns the cell layout."""
-    with_cell = with_cells(samples, size)
+    clustered by (participant, tic); a non-finite position fails the job.  Returns the cell layout.
+
+    Players crowd in a few cells, so the ranges go on by participant and tic
+    within a cell, and a crowded cell spreads over several tasks and files."""
+    with_cell, within = with_cells(samples, size), ["cell_x", "cell_y", "participant_id", "tic"]
     (
-        with_cell.repartitionByRange("cell_x", "cell_y")
-        .sortWithinPartitions("cell_x", "cell_y")
+        with_cell.repartitionByRange(*within)
+        .sortWithinPartitions(*within)
         .write.mode("errorifexists")
         .parquet(f"{out_dir}/by_cell")
     )

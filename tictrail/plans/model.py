@@ -60,14 +60,17 @@ class Model:
         """
         if self.feed is not None:
             return self.feed
-        keys = (
+        return chunked(self.samples.join(self.session_keys(), "participant_id"))
+
+    def session_keys(self) -> DataFrame:
+        """(participant_id, game_id, player_name, episode, map_code) of every participation."""
+        return (
             normalize.stored("participants", self.participants)
             .join(self.players.select("player_id", "player_name"), "player_id")
             .join(normalize.stored("games", self.games).select("game_id", "map_id"), "game_id")
             .join(self.maps.select("map_id", "episode", "map_code"), "map_id")
             .select("participant_id", "game_id", *schemas.SESSION_KEY)
         )
-        return chunked(self.samples.join(keys, "participant_id"))
 
 
 def empty(spark: SparkSession, table: str) -> DataFrame:

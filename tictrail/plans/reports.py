@@ -16,6 +16,7 @@ from tictrail.operators.sequence import positions
 from tictrail.plans import analytics
 from tictrail.plans.model import Model
 from tictrail.schemas import MAP_KEY, SESSION_KEY
+from tictrail.session import shared_dir
 
 TICS_PER_SECOND = 35
 SUBSCALES = ["Autonomy", "Competence", "Relatedness"]
@@ -182,6 +183,37 @@ def player_scorecard(model: Model, registry_rows: DataFrame) -> DataFrame:
     )
 
 
+#: Playing habits and needs that are compared, as columns of the scorecard.
+HABITS = ["sessions", "total_distance", "total_tics", "speed_per_tic"]
+NEEDS = ["autonomy", "competence", "relatedness"]
+
+
+def behavior_survey_correlation(scorecard: DataFrame) -> DataFrame:
+    """Spearman's rank correlation of every habit with every need, over the players who have both.
+
+    Equal values share the mean of their ranks.  The correlation is null with
+    fewer than two players or where all of them have the same value.
+    """
+    pairs = [(h, n) for h in HABITS for n in NEEDS]
+    both = lambda h, n: F.when(F.col(h).isNotNull() & F.col(n).isNotNull(), F.struct(F.lit(h).alias("measure"), F.lit(n).alias("subscale"), F.col(h).cast("double").alias("x"), F.col(n).alias("y")))
+    found = F.filter(F.array(*[both(h, n) for h, n in pairs]), lambda p: p.isNotNull())
+    shared_dir(scorecard.sparkSession)
+    rows = scorecard.select("player_name", F.inline(found)).checkpoint()  # both the ranks and the sums read it
+    pair = ["measure", "subscale"]
+    sides = rows.select(*pair, "player_name", F.explode(F.create_map(F.lit("x"), "x", F.lit("y"), "y")).alias("side", "value"))
+    placed = positions(sides, ["value", "player_name"], [*pair, "side"])
+    ranks = placed.groupBy(*pair, "side", "value").agg((F.avg("position") + 1).alias("rank"), F.count(F.lit(1)).alias("players"))
+    rank = lambda side: ranks.where(F.col("side") == side).select(*pair, F.col("value").alias(side), F.col("rank").alias(f"rank_{side}"))
+    ranked = rows.join(rank("x"), [*pair, "x"]).join(rank("y"), [*pair, "y"])
+    # All ranks of n players have the mean (n + 1) / 2, so sums around it are exact.
+    middle = (ranks.where("side = 'x'").groupBy(*pair).agg(F.sum("players").alias("players"))).withColumn("middle", (F.col("players") + 1) / 2)
+    x, y = F.col("rank_x") - F.col("middle"), F.col("rank_y") - F.col("middle")
+    sums = ranked.join(F.broadcast(middle), pair).groupBy(*pair, "players").agg(F.sum(x * y).alias("xy"), F.sum(x * x).alias("xx"), F.sum(y * y).alias("yy"))
+    every = scorecard.sparkSession.createDataFrame(pairs, "measure string, subscale string")
+    correlation = F.when((F.col("xx") > 0) & (F.col("yy") > 0), F.col("xy") / F.sqrt(F.col("xx") * F.col("yy")))
+    return every.join(sums, pair, "left").select(*pair, F.coalesce("players", F.lit(0)).cast("long").alias("players"), correlation.alias("correlation"))
+
+
 def survey_by_experience(model: Model, registry_rows: DataFrame) -> DataFrame:
     """Mean raw subscale scores by registered experience level."""
     exp = registry.enrich_users(model.users, registry_rows).select("user_id", "experience")

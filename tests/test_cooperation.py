@@ -22,7 +22,16 @@ def test_players_near_each_other_and_alone(spark):
     matches = spark.createDataFrame(rows, schemas.MATCH_TELEMETRY)
     got = {r.match_id: (r.players, r.slots, r.shared_slots, r.mean_spread) for r in cooperation.team_cohesion(matches).collect()}
     assert got == {1: (2, 2, 2, (3.0 + 200.0) / 2), 2: (1, 1, 0, None)}
-    assert [tuple(r) for r in cooperation.time_together(matches).collect()] == [("E1M1", 5, 2, 0.4)]
+    assert [tuple(r) for r in cooperation.time_together(matches).collect()] == [(1, "E1M1", 5, 2, 0.4)]
+
+
+def test_mean_distance_of_three_and_maps_of_other_episodes(spark):
+    # Made up: three players in a row, and a fourth on the map of the same code in another episode.
+    rows = [(1, n, e, "E1M1", 10, x, 0.0, 100) for n, e, x in (("a", 1, 0.0), ("b", 1, 0.0), ("c", 1, 30.0), ("d", 2, 0.0))]
+    matches = spark.createDataFrame(rows, schemas.MATCH_TELEMETRY)
+    got = {r.episode: (r.players, round(r.mean_spread, 6) if r.mean_spread else None) for r in cooperation.team_cohesion(matches).collect()}
+    assert got == {1: (3, round(40 / 3, 6)), 2: (1, None)}
+    assert {tuple(r) for r in cooperation.time_together(matches).collect()} == {(1, "E1M1", 3, 3, 1.0), (2, "E1M1", 1, 0, 0.0)}
 
 
 def test_no_rows(spark):

@@ -778,3 +778,21 @@ def time_together(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.operators import cooperation
 
     return cooperation.time_together(read_input(spark, root, "match_telemetry"))
+
+
+def load_match_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """Adds the shared matches to the stored model of the solo sessions; returns their participations."""
+    from tictrail.plans import flows
+
+    store = _store(spark, "load_match_telemetry")
+    flows.load_from_raw(store, raw_telemetry(spark, root), DEFAULT_LOAD_TS).collect()
+    return flows.load_matches(store, read_input(spark, root, "match_telemetry"), DEFAULT_LOAD_TS)
+
+
+def company_and_relatedness(spark: SparkSession, root: str) -> DataFrame:
+    """How much each player of the matches plays in company, and how related to others they feel."""
+    from tictrail.operators import matches
+    from tictrail.plans import reports
+
+    played = matches.company(matches.valid_rows(read_input(spark, root, "match_telemetry")))
+    return played.join(reports.subscale_means(survey_model(spark, root), ["Relatedness"]), "player_name", "left")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tictrail.functions.grid import CELL_SIZE
 
+#: One map of one match; the same code in another episode is another map.
+GAME = ["match_id", "episode", "map_code"]
 #: Length of a time slot: five seconds of 35 tics.
 SLOT_TICS = 175
 
@@ -25,13 +27,14 @@ def player_slots(matches: DataFrame, slot_tics: int = SLOT_TICS) -> DataFrame:
     infinite = F.lit(float("inf"))
     usable = matches.where(
         F.col("match_id").isNotNull()
+        & F.col("episode").isNotNull()
         & F.col("map_code").isNotNull()
         & F.col("player_name").isNotNull()
         & (F.col("tic") > 0)
         & (F.abs("pos_x") < infinite)
         & (F.abs("pos_y") < infinite)
     )
-    keys = ["match_id", "map_code", "slot", "player_name"]
+    keys = [*GAME, "slot", "player_name"]
     slots = usable.withColumn("slot", F.floor(F.col("tic") / slot_tics))
     # Both groupings below run on this one shuffle.
     dealt = slots.select(*keys, "tic", "pos_x", "pos_y").repartition(*keys)
@@ -42,34 +45,31 @@ def player_slots(matches: DataFrame, slot_tics: int = SLOT_TICS) -> DataFrame:
 def team_cohesion(matches: DataFrame, slot_tics: int = SLOT_TICS) -> DataFrame:
     """How close the players of a match stay on each map.
 
-    Per match and map: players, slots (with any player), shared_slots (with two
+    Per match, episode and map code: players, slots (with any player), shared_slots (with two
     or more), and mean_spread, the mean distance of the players from the center
     of all present, over the shared slots (null without any).
     """
     slots = player_slots(matches, slot_tics)
-    players = slots.groupBy("match_id", "map_code").agg(F.countDistinct("player_name").alias("players"))
-    # The mean squared distance from the center follows from sums, so no row meets its team again.
-    present = slots.groupBy("match_id", "map_code", "slot").agg(
-        F.count("*").alias("n"), (F.var_pop("pos_x") + F.var_pop("pos_y")).alias("variance")
-    )
+    players = slots.groupBy(*GAME).agg(F.countDistinct("player_name").alias("players"))
+    centers = slots.groupBy(*GAME, "slot").agg(F.count("*").alias("n"), F.avg("pos_x").alias("center_x"), F.avg("pos_y").alias("center_y"))
+    away = F.hypot(F.col("pos_x") - F.col("center_x"), F.col("pos_y") - F.col("center_y"))
+    distances = slots.join(centers, [*GAME, "slot"]).groupBy(*GAME, "slot", "n").agg(F.avg(away).alias("spread"))
     shared = F.col("n") > 1
-    spread = present.groupBy("match_id", "map_code").agg(
-        F.count("*").alias("slots"),
-        F.count_if(shared).alias("shared_slots"),
-        F.avg(F.when(shared, F.sqrt("variance"))).alias("mean_spread"),
+    spread = distances.groupBy(*GAME).agg(
+        F.count("*").alias("slots"), F.count_if(shared).alias("shared_slots"), F.avg(F.when(shared, F.col("spread"))).alias("mean_spread")
     )
-    return players.join(spread, ["match_id", "map_code"])
+    return players.join(spread, GAME)
 
 
 def time_together(matches: DataFrame, slot_tics: int = SLOT_TICS, cell_size: int = CELL_SIZE) -> DataFrame:
     """Per map, the share of play time that players spend in one cell with another player of their match.
 
-    Columns: map_code, player_slots (slots of all players), together_slots
+    Columns: episode, map_code, player_slots (slots of all players), together_slots
     (those with company in the cell) and together_share.
     """
     cell = [F.floor(F.col(c) / cell_size).alias(f"cell_{c[-1]}") for c in ("pos_x", "pos_y")]
-    held = player_slots(matches, slot_tics).select("match_id", "map_code", "slot", *cell)
-    cells = held.groupBy("match_id", "map_code", "slot", "cell_x", "cell_y").agg(F.count("*").alias("n"))
+    held = player_slots(matches, slot_tics).select(*GAME, "slot", *cell)
+    cells = held.groupBy(*GAME, "slot", "cell_x", "cell_y").agg(F.count("*").alias("n"))
     together = F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
-    totals = cells.groupBy("map_code").agg(F.sum("n").alias("player_slots"), together.alias("together_slots"))
+    totals = cells.groupBy("episode", "map_code").agg(F.sum("n").alias("player_slots"), together.alias("together_slots"))
     return totals.withColumn("together_share", F.col("together_slots") / F.col("player_slots"))

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tictrail import schemas
 from tictrail.functions.grid import with_cells
-from tictrail.operators import cleaning, deletes, identities, normalize, registry, survey
+from tictrail.operators import cleaning, deletes, identities, matches, normalize, registry, survey
 from tictrail.operators.sequence import CHUNK
 from tictrail.plans import analytics
 from tictrail.plans import model as model_mod
-from tictrail.session import DEFAULT_LOAD_TS
+from tictrail.session import DEFAULT_LOAD_TS, shared_dir
 from tictrail.sources.snapshots import SnapshotStore
 from tictrail.sources.tables import read_telemetry_csv
 
@@ -349,6 +349,32 @@ def append_rows(store: SnapshotStore, feed: DataFrame, batch_ids: list[str], loa
         keys.unpersist()
 
 
+def load_matches(store: SnapshotStore, match_telemetry: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Adds shared matches to the stored model, in one commit; what is stored already is not added again.
+
+    Returns one row per participation in these matches, as stored: match_id,
+    episode, map_code, player_name, samples, first_tic and last_tic.
+    """
+    store.refresh()
+    rows = matches.valid_rows(match_telemetry).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        appends, published = matches.derive_tables(rows, load_ts), store.tables()
+        for name in set(appends) & set(published):
+            # Samples have no id: those of one participation differ in what the match server measured.
+            keys = [DIMENSIONS[name]] if name in DIMENSIONS else ["participant_id", "tic", "pos_x", "pos_y", "health"]
+            known = store.read(name).select(*[F.col(k).alias(f"_{k}") for k in keys])
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+            appends[name] = appends[name].join(known, same, "left_anti")
+        store.publish({}, appends=appends)
+        plays = rows.select(*matches.PLAY_KEY).distinct().withColumn("participant_id", matches.participant_id())
+        stored = store.read("samples").join(plays, "participant_id").groupBy(*matches.PLAY_KEY)
+        # The result is checkpointed, since it no longer needs the rows then.
+        shared_dir(store.spark)
+        return stored.agg(F.count(F.lit(1)).alias("samples"), F.min("tic").alias("first_tic"), F.max("tic").alias("last_tic")).checkpoint()
+    finally:
+        rows.unpersist()
+
+
 #: Begins the batch ids that say up to which arrival time the model holds the feed.
 RECEIVED = "received="
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from tests import fixtures
 from tests.compare import assert_same_rows
 from tictrail.operators import cleaning
-from tictrail.plans import analytics
+from tictrail.plans import analytics, flows
 from tictrail.plans import model as model_mod
 from tictrail.sources.snapshots import SnapshotStore
-from tictrail.streaming import aggregates, clean, movement
+from tictrail.sources.tables import read_input
+from tictrail.streaming import aggregates, clean, ingest, movement
 from tictrail.streaming.sources import run_until_caught_up, table_stream
 
 
@@ -74,7 +75,7 @@ def test_live_aggregates_match_batch_after_restarts(spark, tmp_path):
     batch = model_mod.from_raw(raw)
     assert_same_rows(aggregates.cell_visits(store).collect(), analytics.cell_visits(batch, view=None).collect())
     expected = analytics.player_movement(batch, view=None).drop("player_id").collect()
-    assert_same_rows(movement.player_totals(store.read(movement.CHUNKS)).collect(), expected)
+    assert_same_rows(store.read(movement.TOTALS).collect(), expected)
 
 
 def test_table_stream_reads_one_table_of_a_folder(spark, sf0001):
@@ -96,3 +97,33 @@ def test_bout_gap_of_exactly_ten_minutes_stays_in_the_bout(spark, tmp_path):
     run_until_caught_up(aggregates.start_play_bouts(clean.clean_stream(stream), store, str(tmp_path / "ck")))
     bouts = sorted((r["bout_start"], r["bout_end"], r["samples"]) for r in aggregates.play_bouts(store).collect())
     assert bouts == [(arrivals[0], arrivals[1], 2), (arrivals[2], arrivals[2], 1)]
+
+
+def test_submissions_in_any_order_store_the_earliest_scores_and_sheets(spark, sf0001, tmp_path):
+    raw, scores = read_input(spark, sf0001, "telemetry_raw"), read_input(spark, sf0001, "survey_scores")
+    catalog = [read_input(spark, sf0001, n) for n in ("survey_instruments", "survey_questions")]
+    stores = [SnapshotStore(spark, str(tmp_path / n)) for n in ("stream", "batch")]
+    for store in stores:
+        flows.load_from_raw(store, raw)
+        flows.register_instruments(store, *catalog)
+        flows.enroll_users(store, "PlayNeeds-9")
+    streamed, merged = stores
+    flows.merge_scores(merged, scores)
+    start, src = model_mod.from_store(streamed), tmp_path / "src"
+    # The latest submissions arrive first, and the stream stops after each file.
+    for i, part in enumerate([F.col("response_id") % 2 == 1, F.col("response_id") % 2 == 0]):
+        scores.where(part).orderBy(F.desc("submitted_at")).coalesce(1).write.mode("append").parquet(str(src))
+        stream = spark.readStream.schema(scores.schema).parquet(str(src))
+        run_until_caught_up(*ingest.start_survey_upsert(stream, start, streamed, str(tmp_path / "ck")))
+    for table in ("answers", "responses"):
+        assert_same_rows(streamed.read(table).collect(), merged.read(table).select(*streamed.read(table).columns).collect())
+    assert spark.read.parquet(f"{streamed.root}/rejected_scores").count() == merged.read("rejected_scores").count()
+
+
+def test_invalid_rows_go_to_quarantine(spark, sf0001, tmp_path):
+    store, ck = SnapshotStore(spark, str(tmp_path / "s")), str(tmp_path / "ck")
+    stream = table_stream(spark, sf0001, "telemetry_raw", glob="telemetry_raw*.parquet")
+    run_until_caught_up(ingest.start_telemetry_ingest(clean.clean_stream(stream), store, ck), ingest.start_quarantine(stream, store, ck))
+    raw = read_input(spark, sf0001, "telemetry_raw")
+    assert spark.read.parquet(f"{store.root}/quarantine").count() == cleaning.quarantine(raw).count() > 0
+    assert store.read("samples").count() == cleaning.clean_telemetry(raw).count()

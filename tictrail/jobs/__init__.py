@@ -688,39 +688,34 @@ def stream_play_bouts(spark: SparkSession, root: str) -> DataFrame:
 def stream_player_movement(spark: SparkSession, root: str) -> DataFrame:
     from tictrail.streaming import movement
 
-    return _stream_aggregate(
-        spark, root, "stream_player_movement", movement.start_player_movement, lambda s: movement.player_totals(s.read(movement.CHUNKS))
-    )
+    return _stream_aggregate(spark, root, "stream_player_movement", movement.start_player_movement, lambda s: s.read(movement.TOTALS))
 
 
 def stream_telemetry_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the feed into a stored model and files invalid rows in quarantine; returns the entity counts."""
     from tictrail.plans import flows
     from tictrail.streaming import ingest
+    from tictrail.streaming.clean import clean_stream
+    from tictrail.streaming.sources import run_until_caught_up
 
-    def result(store):
-        return flows.count_row(spark, {n: store.read(n) for n in flows.COUNT_COLUMNS})
-
-    return _stream_aggregate(spark, root, "stream_telemetry_ingest", ingest.start_telemetry_ingest, result)
+    store, checkpoints, _ = _stream_dirs(spark, "stream_telemetry_ingest")
+    raw = _telemetry_stream(spark, root)
+    run_until_caught_up(ingest.start_telemetry_ingest(clean_stream(raw), store, checkpoints), ingest.start_quarantine(raw, store, checkpoints))
+    return flows.count_row(spark, {n: store.read(n) for n in flows.COUNT_COLUMNS})
 
 
 def stream_survey_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the submissions into the stored sheets as they arrive; returns the stored scores."""
+    from tictrail.operators import survey
     from tictrail.plans import flows
-    from tictrail.plans import model as model_mod
     from tictrail.streaming import ingest
     from tictrail.streaming.sources import run_until_caught_up, table_stream
 
-    store, checkpoints, _ = _stream_dirs(spark, "stream_survey_upsert")
-    flows.load_from_raw(store, raw_telemetry(spark, root), DEFAULT_LOAD_TS).collect()
-    from tictrail.operators import survey
-
-    registered = survey.register_instruments(
-        model_mod.from_store(store), read_input(spark, root, "survey_instruments"), read_input(spark, root, "survey_questions")
-    )
-    store.publish({"instruments": registered.instruments, "questions": registered.questions})
-    static = model_mod.from_store(store)
+    store = _registered_store(spark, root, "stream_survey_upsert")
+    flows.enroll_users(store, MAIN_INSTRUMENT, DEFAULT_LOAD_TS)
     scores = table_stream(spark, root, "survey_scores", glob="survey_scores*.parquet")
-    run_until_caught_up(*ingest.start_survey_upsert(scores, static, store, checkpoints))
-    return ingest.upserted_scores(store, static)
+    run_until_caught_up(*ingest.start_survey_upsert(scores, model_mod.from_store(store), store, f"{store.root}/checkpoints"))
+    return survey.stored_scores(model_mod.from_store(store))
 
 
 # Graphs over cells -------------------------------------------------------------------

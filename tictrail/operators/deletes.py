@@ -47,8 +47,10 @@ def plan_delete(model: Model, table: str, keys: DataFrame) -> DeletePlan:
             if par != parent or action != "cascade":
                 continue
             cpk = PRIMARY_KEY[child]
-            rows = stored[child].join(doomed[parent].select(F.col(PRIMARY_KEY[parent]).alias(ref)), ref, "left_semi")
-            rows = rows.select(cpk)
+            rows = doomed[parent].select(F.col(PRIMARY_KEY[parent]).alias(ref))
+            # Samples have no id of their own: they go by participation, one key for all samples of it.
+            if cpk != ref:
+                rows = stored[child].join(rows, ref, "left_semi").select(cpk)
             doomed[child] = doomed[child].unionByName(rows).distinct() if child in doomed else rows
             frontier.append(child)
     return DeletePlan(doomed)

@@ -22,6 +22,7 @@ from tictrail.sources.snapshots import SnapshotStore
 
 ROWS = "movement_rows"
 CHUNKS = "movement_chunks"
+TOTALS = "player_movement"
 # Stored rows are filed under a hash bucket of their session, so a batch reads
 # back only the buckets of the sessions it touches, not the whole history.
 BUCKETS = 64
@@ -72,7 +73,7 @@ def player_totals(chunks: DataFrame) -> DataFrame:
 
 
 def merge_rows(store: SnapshotStore, batch: DataFrame, batch_id: str, chunk_tics: int = CHUNK_TICS) -> None:
-    """Appends a batch of clean rows and recomputes the summaries of the chunks it touches."""
+    """Appends a batch of clean rows, recomputes the summaries of the chunks it touches, and publishes the players' totals."""
     if batch_id in store.batches():
         return
     rows = batch.select(*SESSION_KEY, chunk_of("tic", chunk_tics).alias(CHUNK), "tic", "pos_x", "pos_y", _bucket().alias(BUCKET))
@@ -89,7 +90,9 @@ def merge_rows(store: SnapshotStore, batch: DataFrame, batch_id: str, chunk_tics
         chunks = fresh
         if CHUNKS in have:
             chunks = store.read(CHUNKS).join(touched, [*SESSION_KEY, CHUNK], "left_anti").unionByName(fresh)
-        store.publish({CHUNKS: chunks}, appends={ROWS: rows.repartition(BUCKET)}, partition_by={ROWS: [BUCKET]}, batches=[batch_id])
+        chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
+        store.publish({CHUNKS: chunks, TOTALS: player_totals(chunks)}, appends={ROWS: rows.repartition(BUCKET)}, partition_by={ROWS: [BUCKET]}, batches=[batch_id])
+        chunks.unpersist()
     finally:
         rows.unpersist()
 

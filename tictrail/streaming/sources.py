@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tictrail import schemas
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def table_stream(
     spark: SparkSession, folder: str, table: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -14,7 +16,11 @@ def table_stream(
     """New files of input `table` in `folder` (those matching `glob`), read with the table's schema.
 
     A micro-batch takes all new files unless `max_files_per_trigger` is given.
+    Repeat removal remembers every row, so where the session has Spark's default
+    store for such state, which is memory, it gets one on disk.
     """
+    if spark.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(schemas.INPUTS[table]).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tictrail.llm.similar_sets import similar_documents
-from tictrail.session import shared_dir
+from tictrail.session import new_run_dir
 
 #: Contexts that a template must occur in: documents that are no copies of each other.
 MIN_DOCS = 5
-#: Words of the sequences that copies are told by; short ones tell edited copies of short documents, too.
-COPY_SHINGLE = 2
+#: A text's sketch: the least hashes of its sequences of three words, and how many of them lead to possible copies.
+SKETCH, LEADS = 24, 6
+#: Share of their sketches that copies have in common at least.
+COPY_SHARE = 0.5
 #: Tokens of a line that are levels of the tree, and the slots that the others form.
 LEADING, SLOTS = 2, 4
 #: Fewest fixed tokens of a template when a slot varies.
@@ -43,7 +44,7 @@ def _with_templates(lines: DataFrame) -> DataFrame:
     whole = F.xxhash64("_path", *slots)
     varied = [F.xxhash64("_path", F.lit(i), *(c for j, c in enumerate(slots) if j != i)) for i in range(SLOTS)]
     fits = F.when(F.col("_long"), F.array(whole, *varied)).otherwise(F.array(whole))
-    return hashed.select("_key", "_text", "_several", "_number", F.explode(fits).alias("_template"))
+    return hashed.select(*(c for c in lines.columns if c != "_line"), F.explode(fits).alias("_template"))
 
 
 def _open(text: str) -> Column:
@@ -55,58 +56,83 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n", -1)
 
 
+def sketch(text: str) -> Column:
+    """The least SKETCH hashes of the text's sequences of three words, numbers taken as equal.
+
+    Texts that share most of their sequences share most of their sketches.
+    """
+    plain = F.when(F.col(text).rlike("[0-9]"), _open(text)).otherwise(F.col(text))
+    words = F.split(F.trim(plain, F.lit(" \t\r\n")), "[ \t\r\n]+")
+    # A name for the words, so that they are split once and not for every word.
+    hashes = F.transform(F.array(words), lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))))
+    least = F.slice(F.sort_array(F.array_distinct(F.flatten(hashes))), 1, SKETCH)
+    return F.transform(least, lambda h: F.shiftright(h, 32).cast("int"))
+
+
+def contexts(sketches: DataFrame) -> DataFrame:
+    """(_text, _context) of texts with their `_sketch`: copies, also edited ones, have one context.
+
+    Texts with an equal value among their first LEADS are compared with the least
+    of them only, so a family of any size takes one comparison per text and value.
+    """
+    led = sketches.select("_text", "_sketch", F.explode(F.slice("_sketch", 1, LEADS)).alias("_value"))
+    first = led.groupBy("_value").agg(F.min(F.struct("_text", "_sketch")).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    shared = F.size(F.array_intersect("_sketch", F.col("_first._sketch")))
+    alike = shared >= COPY_SHARE * F.greatest(F.size("_sketch"), F.size(F.col("_first._sketch")))
+    found = led.join(first, "_value").where(alike).groupBy("_text").agg(F.min("_first._text").alias("_context"))
+    # The least text of a family may be missed directly, but hardly by the text found instead.
+    onward = found.select(F.col("_text").alias("_context"), F.col("_context").alias("_next"))
+    found = found.join(onward, "_context", "left").select("_text", F.coalesce("_next", "_context").alias("_context"))
+    return sketches.select("_text").join(found, "_text", "left").select("_text", F.coalesce("_context", "_text").alias("_context"))
+
+
 def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """The documents without the lines whose template recurs across documents.
 
     A template recurs if documents of at least `min_docs` contexts hold it.
     All exact and edited copies of a document are one context, so their lines
     stay however many there are, and a line that recurs elsewhere goes however
-    often one of its documents was copied.  Copies are told by their pairs of
-    words, as in `similar_documents`, with numbers taken as equal.  Documents
-    with a single line show no other lines, so they count for no template.
-    All rows and columns are kept; text loses the lines, and n_chars, if there
-    is one, follows.  Null texts stay null, blank lines stay, and rows that are
-    equal in doc_id and text are treated alike.
+    often one of its documents was copied.  Copies are told by small sketches
+    (see `contexts`).  Documents with a single line show no other lines, so they
+    count for no template.  All rows and columns are kept; text loses the lines,
+    and n_chars, if there is one, follows.  Null texts stay null, blank lines
+    stay, rows that are equal in doc_id and text are treated alike, and an empty
+    table stays empty.  The templates of all lines are written once, below the
+    session's shared folder.
     """
-    shared_dir(docs.sparkSession)
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "line_templates")
     key = F.xxhash64("doc_id", "text")
-    keyed = docs.select(key.alias("_key"), "text")
-    split = keyed.select("_key", F.xxhash64("text").alias("_text"), _lines("text").alias("_lines"))
+    keyed = docs.select(key.alias("_key"), F.xxhash64("text").alias("_text"), "text")
+    lines = keyed.select("_key", "_text", _lines("text").alias("_lines"))
     filled = F.filter(F.transform("_lines", lambda line: F.trim(line, F.lit(" \t\r"))), lambda line: line != "")
     several = (F.size(F.array_distinct(filled)) > 1).alias("_several")
-    each = split.select("_key", "_text", several, F.posexplode("_lines").alias("_number", "_line"))
-    rows = _with_templates(each)
-    # Only templates of enough different texts can have enough contexts, so only their documents are compared.
-    counted = rows.where("_several").select("_template", "_text", "_key")
-    usual = (
-        counted.select("_template", "_text").distinct().groupBy("_template").count().where(F.col("count") >= min_docs).select("_template").checkpoint()
-    )
-    usual = F.broadcast(usual) if usual.count() <= FEW_TEMPLATES else usual
-    held = counted.join(usual, "_template", "left_semi").select("_template", "_key").distinct().checkpoint()
-    text = F.when(F.col("text").rlike("[0-9]"), _open("text")).otherwise(F.col("text")).alias("text")
-    compared = keyed.join(held.select("_key").distinct(), "_key", "left_semi").select(F.col("_key").alias("doc_id"), text)
-    contexts = similar_documents(compared, COPY_SHINGLE).select(F.col("doc_id").alias("_key"), F.col("component_id").alias("_context"))
-    frequent = (
-        held.join(contexts, "_key")
-        .select("_template", "_context")
-        .distinct()
-        .groupBy("_template")
-        .count()
-        .where(F.col("count") >= min_docs)
-        .select("_template")
-        .checkpoint()
-    )
-    known = F.broadcast(frequent) if frequent.count() <= FEW_TEMPLATES else frequent
-    gone = rows.join(known, "_template", "left_semi").groupBy("_key").agg(F.collect_set("_number").alias("_gone"))
-    marked = docs.withColumn("_key", key).join(gone, "_key", "left")
-    left = F.filter(_lines("text"), lambda line, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = marked.withColumn("text", text).select(*docs.columns)
+    _with_templates(lines.select("_key", "_text", several, F.posexplode("_lines").alias("_number", "_line"))).write.parquet(f"{folder}/lines")
+    rows = spark.read.parquet(f"{folder}/lines")
+    # Only templates of enough different texts can have enough contexts, so only their texts are compared.
+    held = rows.where("_several").select("_template", "_text").distinct()
+    usual = _table(held.groupBy("_template").count().where(F.col("count") >= min_docs).select("_template"))
+    held = held.join(usual, "_template", "left_semi").checkpoint()
+    keyed.select("_text", sketch("text").alias("_sketch")).where("_sketch IS NOT NULL").write.parquet(f"{folder}/sketches")
+    compared = spark.read.parquet(f"{folder}/sketches").groupBy("_text").agg(F.first("_sketch").alias("_sketch"))
+    compared = compared.join(held.select("_text").distinct(), "_text", "left_semi")
+    seen = held.join(contexts(compared), "_text").select("_template", "_context").distinct()
+    frequent = _table(seen.groupBy("_template").count().where(F.col("count") >= min_docs).select("_template"))
+    gone = rows.join(frequent, "_template", "left_semi").groupBy("_key").agg(F.collect_set("_number").alias("_gone"))
+    # The documents travel as one column each, so that names of theirs cannot clash with those used here.
+    marked = docs.select(key.alias("_key"), F.struct("*").alias("_doc")).join(gone, "_key", "left")
+    left = F.filter(_lines("_doc.text"), lambda line, i: ~F.array_contains("_gone", i))
+    text = F.when(F.col("_gone").isNull(), F.col("_doc.text")).otherwise(F.array_join(left, "\n"))
+    out = {c: F.col("_doc").getField(c) for c in docs.columns} | {"text": text}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        changed = F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.char_length(text)).cast(kind)
-        out = marked.withColumn("n_chars", changed).withColumn("text", text).select(*docs.columns)
-    return out
+        changed = F.when(F.col("_gone").isNull(), F.col("_doc.n_chars")).otherwise(F.char_length(text))
+        out["n_chars"] = changed.cast(docs.schema["n_chars"].dataType)
+    return marked.select(*[column.alias(name) for name, column in out.items()])
+
+
+def _table(templates: DataFrame) -> DataFrame:
+    """The templates, stored, and sent to every task if they are few."""
+    templates = templates.checkpoint()
+    return F.broadcast(templates) if templates.count() <= FEW_TEMPLATES else templates
 
 
 def boilerplate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

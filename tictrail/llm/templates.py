@@ -9,8 +9,10 @@ from tictrail.session import new_run_dir
 
 #: Contexts that a template must occur in: documents that are no copies of each other.
 MIN_DOCS = 5
-#: A text's sketch: the least hashes of its sequences of three words, and how many of them lead to possible copies.
+#: A text's sketch: the least hashes of its phrases, and how many of them lead to possible copies.
 SKETCH, LEADS = 24, 6
+#: Bytes of the shortest phrase that counts.
+LEAST_PHRASE = 16
 #: Share of their sketches that copies have in common at least.
 COPY_SHARE = 0.5
 #: Tokens of a line that are levels of the tree, and the slots that the others form.
@@ -31,7 +33,10 @@ def _with_templates(lines: DataFrame) -> DataFrame:
     """
     numbered = F.col("_line").rlike("[0-9]") & F.col("_line").rlike(r"[^ \t\r]++[ \t\r]++[^ \t\r]++[ \t\r]++[^ \t\r]")
     line = F.trim(F.when(numbered, _open("_line")).otherwise(F.col("_line")), F.lit(" \t\r"))
-    tokens = lines.withColumn("_tokens", F.split(line, "[ \t\r]+")).withColumn("_size", F.size("_tokens"))
+    # Few lines need their white space made single blanks, and splitting at a single character is much faster.
+    uneven = F.col("_line").contains("\t") | F.col("_line").contains("\r") | F.col("_line").contains("  ")
+    line = F.when(uneven, F.regexp_replace(line, "[ \t\r]+", " ")).otherwise(line)
+    tokens = lines.withColumn("_tokens", F.split(line, " ")).withColumn("_size", F.size("_tokens"))
     width = F.greatest(F.ceil((F.col("_size") - LEADING) / SLOTS), F.lit(1)).cast("int")
     placed = tokens.where(F.trim("_line", F.lit(" \t\r")) != "").withColumn("_width", width)
     hashed = placed.select(
@@ -56,17 +61,25 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _has_several_lines(text: str) -> Column:
+    """Whether the text has two different lines that are not blank."""
+    bare = lambda line: F.trim(line, F.lit(" \t\r"))
+    first = bare(F.substring_index(F.ltrim(text, F.lit(" \t\r\n")), "\n", 1))
+    # As the element of an array, the first line is taken once and not for every other one.
+    return F.exists(F.array(first), lambda f: F.exists(_lines(text), lambda line: ~bare(line).isin("", f)))
+
+
 def sketch(text: str) -> Column:
-    """The least SKETCH hashes of the text's sequences of three words, numbers taken as equal.
+    """The least SKETCH hashes of the text's phrases, which end at punctuation, numbers and line ends.
 
-    Texts that share most of their sequences share most of their sketches.
+    Texts that share most of their phrases share most of their sketches.  Phrases
+    of a word or two say little and are left out, unless there are no others.
     """
-    plain = F.when(F.col(text).rlike("[0-9]"), _open(text)).otherwise(F.col(text))
-    words = F.split(F.trim(plain, F.lit(" \t\r\n")), "[ \t\r\n]+")
-    # A name for the words, so that they are split once and not for every word.
-    hashes = F.transform(F.array(words), lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))))
-    least = F.slice(F.sort_array(F.array_distinct(F.flatten(hashes))), 1, SKETCH)
-    return F.transform(least, lambda h: F.shiftright(h, 32).cast("int"))
+    phrases = F.split(text, r"[0-9.,;:!?\n]+")
+    long = F.transform(F.filter(phrases, lambda phrase: F.octet_length(phrase) >= LEAST_PHRASE), lambda phrase: F.xxhash64(phrase))
+    least = F.slice(F.sort_array(F.array_distinct(long)), 1, SKETCH)
+    high = F.transform(least, lambda h: F.shiftright(h, 32).cast("int"))
+    return F.when(F.size(high) > 0, high).when(F.col(text).isNotNull(), F.array(F.hash(text)))
 
 
 def contexts(sketches: DataFrame) -> DataFrame:
@@ -103,10 +116,8 @@ def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "line_templates")
     key = F.xxhash64("doc_id", "text")
     keyed = docs.select(key.alias("_key"), F.xxhash64("text").alias("_text"), "text")
-    lines = keyed.select("_key", "_text", _lines("text").alias("_lines"))
-    filled = F.filter(F.transform("_lines", lambda line: F.trim(line, F.lit(" \t\r"))), lambda line: line != "")
-    several = (F.size(F.array_distinct(filled)) > 1).alias("_several")
-    _with_templates(lines.select("_key", "_text", several, F.posexplode("_lines").alias("_number", "_line"))).write.parquet(f"{folder}/lines")
+    lines = keyed.select("_key", "_text", _has_several_lines("text").alias("_several"), F.posexplode(_lines("text")).alias("_number", "_line"))
+    _with_templates(lines).write.parquet(f"{folder}/lines")
     rows = spark.read.parquet(f"{folder}/lines")
     # Only templates of enough different texts can have enough contexts, so only their texts are compared.
     held = rows.where("_several").select("_template", "_text").distinct()

@@ -24,7 +24,7 @@ FEW_TEMPLATES = 1_000_000
 
 
 def _with_templates(lines: DataFrame) -> DataFrame:
-    """One row per line and template that it fits: all tokens fixed, or one slot varying.
+    """The lines that are not blank with `_fits`, the templates that they fit: all tokens fixed, or one slot varying.
 
     Tokens with a digit are variable in lines of three tokens or more; shorter
     lines fit only as they are, as a number may be all they say.  Blank lines
@@ -49,7 +49,7 @@ def _with_templates(lines: DataFrame) -> DataFrame:
     whole = F.xxhash64("_path", *slots)
     varied = [F.xxhash64("_path", F.lit(i), *(c for j, c in enumerate(slots) if j != i)) for i in range(SLOTS)]
     fits = F.when(F.col("_long"), F.array(whole, *varied)).otherwise(F.array(whole))
-    return hashed.select(*(c for c in lines.columns if c != "_line"), F.explode(fits).alias("_template"))
+    return hashed.select(*(c for c in lines.columns if c != "_line"), fits.alias("_fits"))
 
 
 def _open(text: str) -> Column:
@@ -70,12 +70,12 @@ def _has_several_lines(text: str) -> Column:
 
 
 def sketch(text: str) -> Column:
-    """The least SKETCH hashes of the text's phrases, which end at punctuation, numbers and line ends.
+    """The least SKETCH hashes of the text's phrases, which end at full stops and line ends.
 
     Texts that share most of their phrases share most of their sketches.  Phrases
     of a word or two say little and are left out, unless there are no others.
     """
-    phrases = F.split(text, r"[0-9.,;:!?\n]+")
+    phrases = F.split(F.replace(text, F.lit("\n"), F.lit(".")), r"\.")
     long = F.transform(F.filter(phrases, lambda phrase: F.octet_length(phrase) >= LEAST_PHRASE), lambda phrase: F.xxhash64(phrase))
     least = F.slice(F.sort_array(F.array_distinct(long)), 1, SKETCH)
     high = F.transform(least, lambda h: F.shiftright(h, 32).cast("int"))
@@ -118,7 +118,7 @@ def drop_boilerplate(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     keyed = docs.select(key.alias("_key"), F.xxhash64("text").alias("_text"), "text")
     lines = keyed.select("_key", "_text", _has_several_lines("text").alias("_several"), F.posexplode(_lines("text")).alias("_number", "_line"))
     _with_templates(lines).write.parquet(f"{folder}/lines")
-    rows = spark.read.parquet(f"{folder}/lines")
+    rows = spark.read.parquet(f"{folder}/lines").withColumn("_template", F.explode("_fits")).drop("_fits")
     # Only templates of enough different texts can have enough contexts, so only their texts are compared.
     held = rows.where("_several").select("_template", "_text").distinct()
     usual = _table(held.groupBy("_template").count().where(F.col("count") >= min_docs).select("_template"))

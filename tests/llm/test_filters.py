@@ -53,6 +53,14 @@ def test_boilerplate_lines(spark):
     assert drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_boilerplate_leaves_other_columns_alone(spark):
+    r = random.Random(16)
+    rows = [(i, f"{sentence(r, 9)}\nread more here\n{sentence(r, 9)}", "k", i, None) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string, _gone int, _doc string")
+    got = {x.doc_id: tuple(x) for x in drop_boilerplate(docs).collect()}
+    assert got == {i: (i, t.replace("read more here\n", ""), k, g, d) for i, t, k, g, d in rows}
+
+
 def test_copies_of_one_line_keep_their_text(spark):
     r = random.Random(13)
     line, edited = sentence(r, 7), sentence(r, 16).split()

@@ -57,3 +57,10 @@ def test_numbers_are_permuted_one_to_one(spark):
 
 def test_empty_table(spark):
     assert pseudonymised(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_columns_of_any_name_stay_as_they_are(spark):
+    # A made-up address, and columns that bear the names of intermediate ones.
+    df = spark.createDataFrame([("write to jo@example.com", "mine", 7, None)], "text string, _found string, _new int, _doc string")
+    row = pseudonymised(df).first()
+    assert (row["_found"], row["_new"], row["_doc"], row["n_pseudonyms"]) == ("mine", 7, None, 1) and "jo@" not in row["text"]

@@ -134,19 +134,19 @@ def pseudonymised(docs: DataFrame, key: str = KEY) -> DataFrame:
     texts stay null, and all other columns stay as they are.
     """
     docs = docs.drop("n_pseudonyms")
-    found = docs.withColumn(
-        "_found", F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
-    )
+    # The documents travel as one column, so that none of theirs can be mistaken for those used here.
+    found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
+    found = docs.select(F.struct("*").alias("_doc"), found.alias("_found"))
     changed = found.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
-    between = F.split("text", PATTERN, -1)
+    between = F.split("_doc.text", PATTERN, -1)
     text = F.array_join(F.zip_with(between, F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
     differ = F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x)
     number = F.when(F.size("_found") > 0, F.size(differ)).otherwise(0).alias("n_pseudonyms")
-    text = F.when(F.size("_found") > 0, text).otherwise(F.col("text"))
-    own = {c: F.col(c) for c in docs.columns} | {"text": text}
+    text = F.when(F.size("_found") > 0, text).otherwise(F.col("_doc.text"))
+    own = {c: F.col("_doc").getField(c) for c in docs.columns} | {"text": text}
     if "n_chars" in own:
         size = F.char_length(text).cast(docs.schema["n_chars"].dataType)
-        own["n_chars"] = F.when(F.size("_found") > 0, size).otherwise(F.col("n_chars"))
+        own["n_chars"] = F.when(F.size("_found") > 0, size).otherwise(F.col("_doc.n_chars"))
     return changed.select(*(c.alias(name) for name, c in own.items()), number)
 
 

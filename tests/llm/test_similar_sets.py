@@ -3,7 +3,9 @@
 import random
 import re
 
-from tictrail.llm.similar_sets import similar_documents
+import numpy as np
+
+from tictrail.llm.similar_sets import folded, parities, similar_documents
 
 SCHEMA = "doc_id long, text string, key string, component int"
 
@@ -54,3 +56,18 @@ def test_groups_match_all_pairs(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_members():
+    r = np.random.default_rng(3)
+    for size in (1, 2, 31, 32, 33, 150, 2000):
+        a = r.integers(0, 1 << 62, size, dtype=np.uint64)
+        for changed in (0, size // 10, size):
+            b = np.concatenate([a[changed:], r.integers(0, 1 << 62, size // 3, dtype=np.uint64)])
+            x, y = parities(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), np.array([len(a), len(b)]))
+            while len(x) != len(y):
+                x, y = (folded(x), y) if len(x) > len(y) else (x, folded(y))
+            differ = int(np.bitwise_count((x ^ y).view(np.uint64)).sum())
+            assert differ <= len(set(a.tolist()) ^ set(b.tolist()))
+            assert 64 * len(x) >= 2 * min(len(a), len(b))
+            assert changed or len(b) > len(a) or differ == 0

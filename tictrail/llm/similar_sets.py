@@ -33,6 +33,8 @@ SHINGLE, SIMILARITY = 5, 75
 SEGMENTS = 0.5
 #: Rounds in which each document is compared with one central document before all open pairs are.
 HUB_ROUNDS = 2
+#: Tasks over which the keys of one component are spread.
+SHARES = 16
 
 
 def shingle_sets(table: pa.Table, shingle: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -176,11 +178,34 @@ def _candidates(docs: DataFrame, shingle: int, similarity: int) -> tuple[DataFra
     return described, by_block.cogroup(known.groupBy(BLOCK)).applyInArrow(choose, schema).checkpoint()
 
 
+def parities(members: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """For each set, bits that tell whether an odd number of its members falls on them.
+
+    Two such sketches of one length differ in no more bits than the sets do in
+    members.  There are 2 to 4 bits for each member counted in `sizes`, in whole
+    words of 64, so sizes less than twice apart have equal or doubled lengths.
+    """
+    n_words = np.maximum(1, 1 << np.frexp(np.maximum(sizes, 1) / 32 - 1e-9)[1].clip(0)).astype(np.int64)
+    ends = np.cumsum(n_words)
+    of_set = np.repeat(np.arange(len(sizes)), np.diff(bounds))
+    bit = (mix(members + np.uint64(0xB175)) % (64 * n_words[of_set]).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(64 * (ends - n_words)[of_set] + bit, minlength=64 * int(n_words.sum())) & 1
+    return np.split(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64), ends[:-1]) if len(sizes) else []
+
+
+def folded(parity: np.ndarray) -> np.ndarray:
+    """The sketch of half the length; none if there is only one word."""
+    half = len(parity) // 2
+    return parity[:half] ^ parity[half : 2 * half]
+
+
 def _promising(sets: DataFrame, similarity: int) -> DataFrame:
-    """The sets with `common`, the number of their members that another set holds too, where a link is possible.
+    """The sets where a link is possible, with `common`, the number of their members that another set holds too.
 
     No intersection is larger than `common`, which settles most sets that
     share a passage, or a family of copies, without being similar enough.
+    From here on `members` holds only those in common; `parity` is their sketch
+    and `folded` the one of half the length.
     """
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     volume = sets.agg(F.sum("n")).first()[0] or 0
@@ -196,14 +221,32 @@ def _promising(sets: DataFrame, similarity: int) -> DataFrame:
 
     def count(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = table.sort_by("key")
-        shared = np.concatenate([[0], np.cumsum(question(table).answers(answers, 1))])
-        ends = np.cumsum(table["n"].to_numpy())
-        common = pa.array(shared[ends] - shared[ends - table["n"].to_numpy()], pa.int64())
-        table = table.drop_columns([BLOCK]).append_column("common", common)
-        return table.filter(pa.compute.greater_equal(pa.compute.multiply(common, 100), pa.compute.multiply(table["n"], similarity)))
+        held = question(table).answers(answers, 1).astype(bool)
+        n = table["n"].to_numpy()
+        ends = np.cumsum(n)
+        shared = np.concatenate([[0], np.cumsum(held)])
+        common = shared[ends] - shared[ends - n]
+        chosen = 100 * common >= similarity * n
+        members = pa.concat_arrays([c.flatten() for c in table["members"].chunks] or [pa.array([], pa.int64())])
+        members = members.to_numpy(zero_copy_only=False)[held & np.repeat(chosen, n)]
+        bounds = np.concatenate([[0], np.cumsum(common[chosen])])
+        sketches = parities(members.view(np.uint64), bounds, n[chosen])
+        longs = pa.list_(pa.int64())
+        table = table.filter(pa.array(chosen))
+        return pa.table(
+            {
+                "key": table["key"],
+                "n": table["n"],
+                "members": pa.array(np.split(members, bounds[1:-1]) if len(table) else [], longs),
+                "signatures": table["signatures"],
+                "common": pa.array(common[chosen], pa.int64()),
+                "parity": pa.array(sketches, longs),
+                "folded": pa.array([folded(p) for p in sketches], longs),
+            }
+        )
 
     answers = answered(by_block.applyInArrow(ask, ASKED), 1, seen_twice, np.uint32)
-    schema = "key long, n long, members array<long>, signatures array<long>, common long"
+    schema = "key long, n long, members array<long>, signatures array<long>, common long, parity array<long>, folded array<long>"
     return by_block.cogroup(answers.groupBy(BLOCK)).applyInArrow(count, schema).checkpoint()
 
 
@@ -213,6 +256,17 @@ def _possible(n: str, common: str, other_n: str, other_common: str, similarity:
     return 100 * most >= similarity * (F.col(n) + F.col(other_n) - most)
 
 
+def _differing(parity: str, folded: str, other_parity: str, other_folded: str) -> Column:
+    """The number of bits in which the sketches of two sets differ; 0 if their lengths are too far apart."""
+    bits = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return (
+        F.when(F.size(parity) == F.size(other_parity), bits(parity, other_parity))
+        .when(F.size(folded) == F.size(other_parity), bits(folded, other_parity))
+        .when(F.size(parity) == F.size(other_folded), bits(parity, other_folded))
+        .otherwise(0)
+    )
+
+
 def _compared(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs (a, b) with the size of their intersection and whether they are similar enough."""
     of = lambda x: sets.select(F.col("key").alias(x), F.col("n").alias(f"_n{x}"), F.col("members").alias(f"_m{x}"))
@@ -235,11 +289,14 @@ def components(links: DataFrame, start: DataFrame | None = None) -> DataFrame:
         edges = start.where("key <> component").select(F.col("key").alias("a"), F.col("component").alias("b"))
         both = both.union(edges).union(edges.select("b", "a")).distinct().checkpoint()
         now = both.select(F.col("a").alias("key")).distinct().withColumn("component", F.col("key"))
+    shares = F.array(*map(F.lit, range(SHARES)))
     while True:
         near = both.join(now, both["b"] == now["key"]).groupBy(F.col("a").alias("key")).agg(F.min("component").alias("_near"))
         step = now.join(near, "key").select("key", F.least("component", "_near").alias("_to"), F.col("component").alias("_was"))
-        above = step.select(F.col("key").alias("_k"), F.col("_to").alias("_above"))
-        new = step.join(above, F.col("_to") == F.col("_k"), "left").select(
+        # Only components that moved themselves matter; each is sent to several tasks, as most keys may share one.
+        above = step.where("_to < key").select(F.col("key").alias("_k"), F.col("_to").alias("_above"), F.explode(shares).alias("_share"))
+        share = F.pmod(F.xxhash64("key"), F.lit(SHARES)).cast("int")
+        new = step.join(above, (F.col("_to") == F.col("_k")) & (share == F.col("_share")), "left").select(
             "key", F.least("_to", F.coalesce("_above", "_to")).alias("component"), "_was"
         ).checkpoint()
         now = new.select("key", "component")
@@ -268,25 +325,37 @@ def _groups(sets: DataFrame, similarity: int) -> DataFrame:
         pairs = near.groupBy(F.col("key").alias("a")).agg(F.min("one.hub").alias("_hub")).select("a", F.col("_hub.key").alias("b"))
         tests.append(_compared(pairs, sets, similarity))
         known = components(tests[-1].where("similar").select("a", "b"), known)
-    # What is left: pairs under one signature that no chain of links connects yet.
+    # What is left: pairs under one signature that no chain of links connects yet.  One of the two is outside the
+    # largest component there, so the many members of a family are compared with those outside it, not with each other.
+    sizes = known.groupBy("component").agg(F.count("*").alias("_size"))
     now = held.join(known, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    open_ = now.groupBy("signature").agg(F.max("component").alias("_most"), F.min("component").alias("_least")).where("_most <> _least")
+    parts = now.select("signature", "component").distinct().join(sizes, "component", "left")
+    open_ = parts.groupBy("signature").agg(
+        F.max(F.struct(F.coalesce("_size", F.lit(1)).alias("size"), "component")).alias("_main"), F.count("*").alias("_parts")
+    )
+    open_ = open_.where("_parts > 1").select("signature", F.col("_main.component").alias("main"))
     hubs = tests[0].select(F.col("b").alias("key")).distinct().join(sets.select("key", "n"), "key")
     near = tests[0].select(F.col("a").alias("key"), F.col("b").alias("hub"), "inside")
     own = hubs.join(near.select("key"), "key", "left_anti").select("key", F.col("key").alias("hub"), F.col("n").alias("inside"))
-    left = now.join(open_.select("signature"), "signature").join(near.union(own), "key", "left")
-    left = left.select("signature", "key", "n", "common", "component", "hub", "inside")
-    other = left.toDF("signature", "_key", "_n", "_common", "_component", "_hub", "_inside")
+    about = sets.select("key", "parity", "folded").join(near.union(own), "key", "left")
+    left = now.join(open_, "signature").join(about, "key")
+    left = left.select("signature", "main", "key", "n", "common", "component", "hub", "inside", "parity", "folded").checkpoint()
+    other = left.drop("main").toDF("signature", "_key", "_n", "_common", "_component", "_hub", "_inside", "_parity", "_folded")
+    left = left.where("component <> main")
     # Two sets compared with one hub share at most what both have of it, and of what both have besides it.
     beside = F.least("inside", "_inside") + F.least(F.col("common") - F.col("inside"), F.col("_common") - F.col("_inside"))
     most = F.when(F.col("hub") == F.col("_hub"), F.least(beside, "common", "_common")).otherwise(F.least("common", "_common"))
+    # Nor do they share more than the differing bits of their sketches leave.
+    alike = F.col("common") + F.col("_common") - _differing("parity", "folded", "_parity", "_folded")
+    least = similarity * (F.col("n") + F.col("_n"))
     pairs = left.join(
         other,
         (left["signature"] == other["signature"])
-        & (F.col("key") < F.col("_key"))
         & (F.col("component") != F.col("_component"))
-        & (100 * most >= similarity * (F.col("n") + F.col("_n") - most)),
-    ).select(F.col("key").alias("a"), F.col("_key").alias("b"))
+        & ((F.col("key") < F.col("_key")) | (F.col("_component") == F.col("main")))
+        & ((100 + similarity) * most >= least)
+        & ((100 + similarity) * alike >= 2 * least),
+    ).select(F.least("key", "_key").alias("a"), F.greatest("key", "_key").alias("b"))
     tested = [t.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) for t in tests]
     for done in tested:
         pairs = pairs.distinct().join(done, ["a", "b"], "left_anti")

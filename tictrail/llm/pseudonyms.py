@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Key of the permutations when a caller gives none; a real run passes its own secret.
-KEY = "change me"
+#: Session setting that holds the secret key of the permutations.
+KEY_SETTING = "spark.tictrail.pseudonyms.key"
+#: Least length of the hash that replaces the name in an e-mail address, so that different names stay apart.
+NAME_LENGTH = 16
 #: Rounds of the Feistel network; an even number leaves both halves in their places.
 ROUNDS = 8
 
@@ -31,9 +35,11 @@ FIRST_DAY, DAYS = "1700-01-01", (27, 5411)
 def _feistel(left: Column, right: Column, left_size: Column, right_size: Column, tweak: Column) -> Column:
     """{x, y}: a keyed permutation of the pairs (left, right) below the given sizes."""
     start = F.struct(left.alias("x"), right.alias("y"), left_size.alias("nx"), right_size.alias("ny"))
+    # 60 bits of a keyed hash.
+    drawn = lambda i, y: F.conv(F.substring(F.sha2(F.concat_ws(":", tweak, i, y), 256), 1, 15), 16, 10).cast("long")
     step = lambda s, i: F.struct(
         s["y"].alias("x"),
-        F.pmod(s["x"] + F.pmod(F.xxhash64(tweak, i, s["y"]), s["nx"]), s["nx"]).alias("y"),
+        F.pmod(s["x"] + F.pmod(drawn(i, s["y"]), s["nx"]), s["nx"]).alias("y"),
         s["ny"].alias("nx"),
         s["nx"].alias("ny"),
     )
@@ -70,15 +76,17 @@ def _refilled(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(between, lambda gap, i: F.concat(F.when(i > 0, F.substring(digits, i, F.lit(1))).otherwise(""), gap)), "")
 
 
-def pseudonym(value: Column, key: str = KEY) -> Column:
+def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that PATTERN found; what turns out to be no personal data stays."""
     only = lambda p: value.rlike(f"^(?:{p})$")
     digits = F.regexp_replace(value, "[^0-9]", "")
     size = F.length(digits)
     tweak = lambda kind: F.lit(f"{kind}:{key}:")
-    hashed = lambda text, kind: F.substring(F.sha2(F.concat(tweak(kind), text), 256), F.lit(1), F.length(text))
+    hashed = lambda text, kind, least=0: F.substring(
+        F.sha2(F.concat(tweak(kind), text), 256), F.lit(1), F.greatest(F.length(text), F.lit(least))
+    )
     name = F.substring_index(value, "@", 1)
-    email = F.concat(hashed(name, "email"), F.substring(value, F.length(name) + 1, F.length(value)))
+    email = F.concat(hashed(name, "email", NAME_LENGTH), F.substring(value, F.length(name) + 1, F.length(value)))
     octet = lambda i: F.element_at(F.split(value, r"\."), i).cast("long")
     address = _feistel(octet(1) * 256 + octet(2), octet(3) * 256 + octet(4), F.lit(65536).cast("long"), F.lit(65536).cast("long"), tweak("address"))
     dotted = F.transform(
@@ -120,7 +128,7 @@ def pseudonym(value: Column, key: str = KEY) -> Column:
     )
 
 
-def pseudonymised(docs: DataFrame, key: str = KEY) -> DataFrame:
+def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """The documents with pseudonyms in place of personal data, and n_pseudonyms, the number of values replaced.
 
     Found are e-mail addresses, IPv4 addresses, dates from 1700 to 2099 (ISO, or
@@ -129,10 +137,14 @@ def pseudonymised(docs: DataFrame, key: str = KEY) -> DataFrame:
     that begin with a plus sign), card numbers with a valid check
     digit, and hexadecimal secrets.  Numbers and dates are permuted with the
     key among the valid values of their format; the name in an e-mail address
-    and secrets are replaced by a keyed hash as long as they are.  n_chars, if
+    and secrets are replaced by a keyed hash as long as they are, for names of
+    NAME_LENGTH characters at least.  The key must be kept secret: who has it can
+    turn numbers and dates back.  An empty key is an error.  n_chars, if
     there is one, follows the text, as addresses can change their length.  Null
     texts stay null, and all other columns stay as they are.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     docs = docs.drop("n_pseudonyms")
     # The documents travel as one column, so that none of theirs can be mistaken for those used here.
     found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
@@ -151,5 +163,10 @@ def pseudonymised(docs: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def private_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents with pseudonyms in place of personal data."""
-    return pseudonymised(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """All documents with pseudonyms in place of personal data.
+
+    The key is the session's setting KEY_SETTING.  Without one, a random key is
+    made for this call, so its pseudonyms match those of no other call.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+    return pseudonymised(spark.read.parquet(f"{sf_dir}/documents.parquet"), key)

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from tictrail.llm.similar_sets import folded, parities, similar_documents
+from tictrail.llm.similar_sets import folded, one_of_each_group, parities, similar_documents
 
 SCHEMA = "doc_id long, text string, key string, component int"
 
@@ -71,3 +71,14 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_members():
             assert differ <= len(set(a.tolist()) ^ set(b.tolist()))
             assert 64 * len(x) >= 2 * min(len(a), len(b))
             assert changed or len(b) > len(a) or differ == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    base = [f"w{i}" for i in range(60)]
+    near = " ".join([*base[:-1], "other"])
+    rows = [(4, near, "x", 1), (2, " ".join(base), None, 2), (9, " ".join(base), "y", 3), (5, "on its own", "z", 4)]
+    rows += [(7, "said twice", "r", 5)] * 2 + [(1, None, "n", 6), (3, "", "n", 7), (None, near, "i", 8)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    kept = one_of_each_group(df)
+    assert kept.columns == df.columns
+    assert sorted(map(tuple, kept.collect())) == sorted([rows[1], rows[3], rows[4], rows[6], rows[7]])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures
 from tests.compare import assert_same_rows
+from tictrail import jobs
 from tictrail.operators import cleaning
 from tictrail.plans import analytics, flows
 from tictrail.plans import model as model_mod
@@ -83,6 +85,19 @@ def test_table_stream_reads_one_table_of_a_folder(spark, sf0001):
     assert stream.isStreaming and stream.columns[0] == "player_name"
 
 
+STREAMS = [
+    "stream_clean_telemetry",
+    "stream_active_players_sliding",
+]
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path, job):
+    read_input(spark, sf0001, "telemetry_raw").repartition(3).write.parquet(str(tmp_path / "telemetry_raw.parquet"))
+    run = getattr(jobs, job)
+    assert_same_rows(run(spark, str(tmp_path)).collect(), run(spark, sf0001).collect())
+
+
 def test_bout_gap_of_exactly_ten_minutes_stays_in_the_bout(spark, tmp_path):
     from datetime import timedelta
 

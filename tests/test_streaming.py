@@ -88,6 +88,7 @@ def test_table_stream_reads_one_table_of_a_folder(spark, sf0001):
 STREAMS = [
     "stream_clean_telemetry",
     "stream_active_players_sliding",
+    "stream_cell_visits",
 ]
 
 

@@ -89,6 +89,7 @@ STREAMS = [
     "stream_clean_telemetry",
     "stream_active_players_sliding",
     "stream_cell_visits",
+    "stream_play_bouts",
 ]
 
 

@@ -90,6 +90,7 @@ STREAMS = [
     "stream_active_players_sliding",
     "stream_cell_visits",
     "stream_play_bouts",
+    "stream_ingest_volume_windows",
 ]
 
 

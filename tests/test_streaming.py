@@ -91,6 +91,7 @@ STREAMS = [
     "stream_cell_visits",
     "stream_play_bouts",
     "stream_ingest_volume_windows",
+    "stream_player_movement",
 ]
 
 

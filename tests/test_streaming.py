@@ -92,6 +92,7 @@ STREAMS = [
     "stream_play_bouts",
     "stream_ingest_volume_windows",
     "stream_player_movement",
+    "stream_telemetry_ingest",
 ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import fixtures
 from tictrail.operators.sequence import positions, with_previous
 from tictrail.plans import model as model_mod
-from tictrail.operators import trajectory
+from tictrail.operators import learning, trajectory
 
 
 def _rows(seed=7, sessions=6):
@@ -89,3 +89,12 @@ def test_gap_and_late_reports_across_small_chunks(spark, sf0001):
         for chunk in [7, 100]:
             split = sorted(map(tuple, getattr(quality, name)(plain, chunk_tics=chunk).collect()))
             assert split == whole, (name, chunk)
+
+
+# 100 units for each of 30 million tics are more than an int holds.
+LONG_GAP = [("ana", 1, "E1M1", 1, 0, 0, 1), ("ana", 1, "E1M1", 30_000_001, 900, 0, 1), ("ana", 1, "E1M1", 30_000_002, 0, 0, 1)]
+
+
+def test_anomalies_over_very_long_gaps(spark):
+    scored = learning.movement_anomaly_scores(model_mod.from_raw(fixtures.telemetry(spark, LONG_GAP))).collect()
+    assert [(r["impossible_steps"], r["peak_step_per_tic"]) for r in scored] == [(1, 900.0)]

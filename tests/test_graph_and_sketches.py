@@ -107,3 +107,8 @@ def test_heavy_hitters_are_the_top_visits(spark, sf0001):
     top = sketches.approx_heavy_hitter_cells(jobs._ss(spark, sf0001)).collect()
     visits = sorted((r["visits"] for r in jobs.cell_visits(spark, sf0001).collect()), reverse=True)
     assert [r["visits_estimate"] for r in top] == [float(v) for v in visits[:10]]
+
+
+def test_style_clusters_compute_the_features_once(spark, sf0001):
+    # Checkpointed features no longer depend on the telemetry files.
+    assert not jobs.player_style_clusters(spark, sf0001).inputFiles()

@@ -112,3 +112,7 @@ def test_heavy_hitters_are_the_top_visits(spark, sf0001):
 def test_style_clusters_compute_the_features_once(spark, sf0001):
     # Checkpointed features no longer depend on the telemetry files.
     assert not jobs.player_style_clusters(spark, sf0001).inputFiles()
+
+
+def test_score_regression_computes_the_features_once(spark, sf0001):
+    assert not jobs.survey_score_regression(spark, sf0001).inputFiles()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import fixtures
 from tictrail.operators.sequence import positions, with_previous
 from tictrail.plans import model as model_mod
-from tictrail.operators import learning, quality, trajectory
+from tictrail.operators import cleaning, learning, quality, trajectory
 
 
 def _rows(seed=7, sessions=6):
@@ -103,3 +103,10 @@ def test_anomalies_over_very_long_gaps(spark):
 def test_teleports_after_very_long_gaps(spark):
     ss = model_mod.from_raw(fixtures.telemetry(spark, LONG_GAP)).session_samples()
     assert [r["tic"] for r in quality.teleport_steps(ss).collect()] == [30_000_002]
+
+
+def test_narrow_rows_keep_all_shuffle_partitions(spark):
+    raw = fixtures.telemetry(spark, _rows())
+    assert cleaning.clean_feed(raw, narrow=True).select("tic").distinct().count() == cleaning.clean_feed(raw).select("tic").distinct().count()
+    number = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert cleaning.clean_feed(raw, narrow=True).rdd.getNumPartitions() == number

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests import fixtures
-from tictrail.operators.sequence import positions, with_previous
+from tictrail.operators.sequence import chunked, positions, with_previous
 from tictrail.plans import model as model_mod
 from tictrail.operators import cleaning, learning, quality, trajectory
 
@@ -110,3 +110,8 @@ def test_narrow_rows_keep_all_shuffle_partitions(spark):
     assert cleaning.clean_feed(raw, narrow=True).select("tic").distinct().count() == cleaning.clean_feed(raw).select("tic").distinct().count()
     number = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert cleaning.clean_feed(raw, narrow=True).rdd.getNumPartitions() == number
+
+
+def test_narrow_chunks_keep_all_shuffle_partitions(spark):
+    raw = fixtures.telemetry(spark, _rows())
+    assert chunked(raw, narrow=True).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tictrail.operators.sequence import CHUNK, with_previous
+from tictrail.operators.sequence import CHUNK, chunked, with_previous
 from tictrail.operators.trajectory import session_movement
 from tictrail.schemas import SESSION_KEY
 from tictrail.session import shared_dir
@@ -109,7 +109,7 @@ def resample_trajectories(ss: DataFrame) -> DataFrame:
     """
     keys = [*SESSION_KEY, "replay"]
     points = with_replay(ss).groupBy(*keys, "tic").agg(F.avg("pos_x").alias("pos_x"), F.avg("pos_y").alias("pos_y"))
-    steps = with_previous(points, ["tic"], ["tic", "pos_x", "pos_y"], keys)
+    steps = with_previous(chunked(points, keys, narrow=True), ["tic"], ["tic", "pos_x", "pos_y"], keys)
     # The seconds after the previous tic up to this one, in spans, so that a long gap needs no long array.
     first = F.floor(F.coalesce("prev_tic", F.col("tic") - 1) / TICS_PER_SECOND) + 1
     last = F.floor(F.col("tic") / TICS_PER_SECOND)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import fixtures
 from tictrail import schemas
+from tictrail.operators import cleaning
 from tictrail.operators.identities import identity_key, link_identities
 from tictrail.operators.reconcile import unmatched_samples
 from tictrail.plans import flows, research
@@ -57,6 +58,15 @@ def test_repeats_nulls_and_nan_are_matched_one_to_one(spark, tmp_path):
     assert {tuple(r) for r in unmatched_samples(rows.limit(0), model_mod.from_store(store)).where("player_name = 'dee'").collect()} == {("dee", 2, "E2M9", 0, 2)}
 
 
+def test_clean_rows_are_not_shuffled_again_for_the_comparison(spark, tmp_path, capsys):
+    raw = fixtures.telemetry(spark, fixtures.GOLDEN)
+    store = SnapshotStore(spark, str(tmp_path / "m"))
+    flows.load_telemetry_model(store, raw)
+    unmatched_samples(cleaning.clean_feed(raw), model_mod.from_store(store)).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not [line for line in shuffles if "pos_x" in line]
+
+
 def test_research_dataset_names_nobody(spark, tmp_path):
     names = [f"player{i}" for i in range(9)]
     feed = fixtures.telemetry(spark, [(n, 1, "E1M2", t, t, 0, 100) for n in names for t in (1, 2)])
